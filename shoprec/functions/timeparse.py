@@ -2,10 +2,14 @@
 
 Access logs write ``[dd/MMM/yyyy:HH:mm:ss +hhmm]`` (English month); the CSV
 action log writes ``dd/MMM/yyyy:HH:mm:ss`` or ``yyyy-MM-dd`` with no zone.
-Fields are pulled out with a regular expression and assembled with
-``try_make_timestamp_ntz`` / ``try_make_timestamp(..., 'UTC')``, so an
-impossible date (31 Feb, month 13) gives NULL and the session's zone never
-shifts a value.
+
+Every text is parsed with an explicit offset in the text itself, so the
+session zone never shifts a value: zone-free clock times are read as if
+at ``+0000`` and turned into ``timestamp_ntz`` by adding their epoch seconds
+to the NTZ epoch.  Spark's parser is strict, so an impossible date (31 Feb,
+hour 24, month 13) gives NULL.  Each parse is one compact expression, which
+keeps whole-stage code generation small even after filters are pushed
+through it.
 """
 
 from __future__ import annotations
@@ -13,67 +17,43 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# English month abbreviations, January first.
-MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
-
-CLF_CLOCK = r"^(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2})\z"
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
-UTC_OFFSET = r"^([+-])(\d{2})(\d{2})\z"
-
+# Access-log clock and offset as written: tokens 3 and 4 joined by a space.
+ACCESS_TIME_FORMAT = "'['dd/MMM/yyyy:HH:mm:ss Z']'"
+# Action-log clock time and ISO date; both are read with ' +0000' appended.
+CLOCK_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
+DATE_FORMAT = "yyyy-MM-dd Z"
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
+_NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def _month_number(abbrev: Column) -> Column:
-    pos = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(abbrev))
-    return F.when(pos > 0, pos.cast("int"))
+def epoch_to_ntz(seconds: Column) -> Column:
+    """Epoch seconds as the UTC wall-clock time, zone-free."""
+    return F.timestamp_add("SECOND", seconds, F.expr(_NTZ_EPOCH))
 
 
-def _clock_parts(text: Column) -> tuple[Column, ...] | None:
-    ok = text.rlike(CLF_CLOCK)
-    day = _group(text, CLF_CLOCK, 1)
-    month = _month_number(F.regexp_extract(text, CLF_CLOCK, 2))
-    year = _group(text, CLF_CLOCK, 3)
-    hour = _group(text, CLF_CLOCK, 4)
-    minute = _group(text, CLF_CLOCK, 5)
-    second = _group(text, CLF_CLOCK, 6)
-    valid = ok & (hour <= 23) & (minute <= 59) & (second <= 59)
-    return valid, year, month, day, hour, minute, second
+def _as_utc_clock(text: Column, fmt: str) -> Column:
+    return epoch_to_ntz(F.unix_seconds(F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(fmt))))
 
 
-def clf_local_time(text: Column) -> Column:
-    """'dd/MMM/yyyy:HH:mm:ss' as a zone-free clock time (timestamp_ntz)."""
-    valid, year, month, day, hour, minute, second = _clock_parts(text)
-    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+def access_time(clock_token: Column, offset_token: Column) -> Column:
+    """UTC instant of '[dd/MMM/yyyy:HH:mm:ss' '+hhmm]'; NULL if either part is unreadable."""
+    return F.try_to_timestamp(F.concat_ws(" ", clock_token, offset_token), F.lit(ACCESS_TIME_FORMAT))
 
 
-def _clock_as_utc_seconds(text: Column) -> Column:
-    valid, year, month, day, hour, minute, second = _clock_parts(text)
-    instant = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    return F.when(valid, F.unix_seconds(instant))
+def access_local_time(clock_token: Column, offset_token: Column) -> Column:
+    """The written clock time of an access-log line, without its offset."""
+    as_utc = F.concat_ws(" ", clock_token, F.regexp_replace(offset_token, r"^[+-]\d{4}\]\z", "+0000]"))
+    return epoch_to_ntz(F.unix_seconds(F.try_to_timestamp(as_utc, F.lit(ACCESS_TIME_FORMAT))))
 
 
-def offset_seconds(offset: Column) -> Column:
-    """'+hhmm' / '-hhmm' as signed seconds east of UTC; NULL when unreadable."""
-    ok = offset.rlike(UTC_OFFSET)
-    sign = F.when(F.regexp_extract(offset, UTC_OFFSET, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = _group(offset, UTC_OFFSET, 2)
-    minutes = _group(offset, UTC_OFFSET, 3)
-    return F.when(ok & (hours <= 18) & (minutes <= 59), sign * (hours * 3600 + minutes * 60))
-
-
-def clf_instant(clock_text: Column, offset: Column) -> Column:
-    """Local clock text plus its '+hhmm' offset as a UTC instant (timestamp)."""
-    secs = _clock_as_utc_seconds(clock_text) - offset_seconds(offset)
-    return F.timestamp_seconds(secs)
+def clf_local_time(text: Column) -> Column:
+    """'dd/MMM/yyyy:HH:mm:ss' as a zone-free clock time (timestamp_ntz)."""
+    return _as_utc_clock(text, CLOCK_FORMAT)
 
 
 def iso_date_midnight(text: Column) -> Column:
     """'yyyy-MM-dd' as midnight of that day (timestamp_ntz)."""
-    ok = text.rlike(ISO_DATE)
-    y, m, d = (_group(text, ISO_DATE, i) for i in (1, 2, 3))
-    return F.when(ok, F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)))
+    return _as_utc_clock(text, DATE_FORMAT)
 
 
 def action_log_time(text: Column) -> Column:

@@ -37,21 +37,17 @@ def parse_access_events(lines: DataFrame) -> DataFrame:
     clock and the offset read cleanly.
     """
     t = F.col("_t")
-    clock = F.regexp_replace(L.token(t, 3), r"^\[", "")
-    raw_offset = L.token(t, 4)
-    offset = F.regexp_replace(raw_offset, r"\]\z", "")
-    bracketed = L.token(t, 3).startswith("[") & raw_offset.endswith("]")
-    local_ts = TP.clf_local_time(clock)
-    ts = TP.clf_instant(clock, offset)
-    good_time = bracketed & local_ts.isNotNull() & ts.isNotNull()
-    request = L.token(t, 8)
     staged = lines.select("line_id", L.tokens(F.col("value")).alias("_t"))
-    return staged.select(
+    clock_tok, offset_tok = L.token(t, 3), L.token(t, 4)
+    timed = staged.select("line_id", "_t", TP.access_time(clock_tok, offset_tok).alias("ts"))
+    good = F.col("ts").isNotNull()
+    request = L.token(t, 8)
+    return timed.select(
         "line_id",
         L.token(t, 0).alias("host"),
-        F.when(good_time, ts).alias("ts"),
-        F.when(good_time, local_ts).alias("local_ts"),
-        F.when(good_time, offset).alias("utc_offset"),
+        "ts",
+        F.when(good, TP.access_local_time(clock_tok, offset_tok)).alias("local_ts"),
+        F.when(good, F.regexp_replace(offset_tok, r"\]\z", "")).alias("utc_offset"),
         L.int_token(L.token(t, 5), "int").alias("rating"),
         L.int_token(L.token(t, 6), "bigint").alias("user_id"),
         L.token(t, 7).alias("method"),
