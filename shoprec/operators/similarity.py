@@ -45,9 +45,18 @@ def co_rated_pairs(ratings: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -
     return expand_multiplicity(counted, "_m")
 
 
+def rating_multiplicity(ratings: DataFrame) -> DataFrame:
+    """(user_id, item_id, k): how many ratings rows each shopper has on each product."""
+    return _rated(ratings).groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("k"))
+
+
 def co_rated_counts(ratings: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Per product pair: co-rating pair rows (``pair_rows``) and distinct shoppers."""
-    reduced = _rated(ratings).groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("k"))
+    return pair_counts_from_multiplicity(rating_multiplicity(ratings), rows_per_bucket)
+
+
+def pair_counts_from_multiplicity(reduced: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Pair counts from (user_id, item_id, k) rows."""
     pairs = shopper_pairs(reduced, ["k"], rows_per_bucket=rows_per_bucket)
     return (pairs.groupBy("item1", "item2")
             .agg(F.sum(F.col("k_a") * F.col("k_b")).alias("pair_rows"),
