@@ -25,7 +25,13 @@ def render_lines(events: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> Dat
              c("rating").cast("string"), c("user_id").cast("string"), c("method"), request,
              F.lit("HTTP/1.0"), c("status").cast("string"), c("bytes").cast("string"),
              c("referrer"), c("server"), c("path"), c("user_agent")]
-    complete = None
-    for p in parts:
-        complete = p.isNotNull() if complete is None else complete & p.isNotNull()
-    return events.filter(complete).select(*keep, F.concat_ws(" ", *parts).alias("value"))
+    spaced = [parts[0]]
+    for p in parts[1:]:
+        spaced += [F.lit(" "), p]
+    # concat is NULL as soon as any part is NULL.  Incomplete events are dropped by
+    # exploding an empty array rather than by a filter: a filter would be pushed
+    # below the parsing projection and re-tokenise the line once per field.
+    value = F.concat(*spaced)
+    rendered = events.select(*keep, value.alias("_v"))
+    return rendered.select(*keep, F.explode(F.when(F.col("_v").isNotNull(), F.array("_v"))
+                                            .otherwise(F.array().cast("array<string>"))).alias("value"))
