@@ -179,3 +179,39 @@ def textbook_item_cosine(ratings: DataFrame, rows_per_bucket: int = ROWS_PER_BUC
     return agg.select("item1", "item2",
                       F.when(den != 0, F.col("sxy").cast("double") / den).alias("score"),
                       "num_pairs")
+
+
+def sampled_item_cosine(ratings: DataFrame, max_products_per_shopper: int = 200, seed: int = 42,
+                        rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """User-aligned item cosine estimated from a seeded sample of each shopper's products.
+
+    Pairing is quadratic in a shopper's product count.  A shopper with d
+    rated products keeps each product with probability ``p = min(1, cap / d)``
+    (a hash of seed, shopper and product, so the sample is reproducible), which
+    bounds their expected pairs by about ``cap^2 / 2``.  A kept pair was drawn
+    with probability ``p^2``; every sum is weighted by ``1 / p^2``
+    (Horvitz-Thompson), so sums and ``num_pairs`` are unbiased, and
+    shoppers with at most ``cap`` products are used in full.
+    """
+    from pyspark.sql import Window
+
+    from shoprec.functions.random import uniform
+    r = F.col("rating").cast("bigint")
+    reduced = (_rated(ratings).filter(F.col("rating").isNotNull())
+               .groupBy("user_id", "item_id")
+               .agg(F.count(F.lit(1)).alias("m"), F.sum(r).alias("s"), F.sum(r * r).alias("q")))
+    d = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
+    keep_p = F.least(F.lit(1.0), F.lit(float(max_products_per_shopper)) / d)
+    sampled = (reduced.withColumn("p", keep_p)
+               .filter(uniform(seed, "sample", F.col("user_id"), F.col("item_id")) < F.col("p")))
+    pairs = shopper_pairs(sampled, ["m", "s", "q", "p"], rows_per_bucket=rows_per_bucket)
+    w = 1.0 / (F.col("p_a") * F.col("p_b"))
+    agg = (pairs.groupBy("item1", "item2")
+           .agg(F.sum(F.col("s_a") * F.col("s_b") * w).alias("sxy"),
+                F.sum(F.col("q_a") * F.col("m_b") * w).alias("sxx"),
+                F.sum(F.col("m_a") * F.col("q_b") * w).alias("syy"),
+                F.sum(F.col("m_a") * F.col("m_b") * w).alias("n_est"),
+                F.count(F.lit(1)).alias("sampled_shoppers")))
+    den = F.sqrt("sxx") * F.sqrt("syy")
+    return agg.select("item1", "item2", F.when(den != 0, F.col("sxy") / den).alias("score"),
+                      F.round("n_est").cast("bigint").alias("num_pairs"), "sampled_shoppers")

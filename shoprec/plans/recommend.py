@@ -115,6 +115,12 @@ def textbook_item_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.textbook_item_cosine(read_table(spark, data_dir, "ratings"))
 
 
+def approx_item_similarity(spark: SparkSession, data_dir: str, max_products_per_shopper: int = 200,
+                           seed: int = 42) -> DataFrame:
+    """User-aligned item cosine estimated on a seeded per-shopper sample of co-ratings."""
+    return S.sampled_item_cosine(read_table(spark, data_dir, "ratings"), max_products_per_shopper, seed)
+
+
 def recommend_textbook_cosine(spark: SparkSession, data_dir: str, min_score: float = 0.5,
                               min_pairs: int = 5, k: int = DEFAULT_K) -> DataFrame:
     """Per access-log row, the products most similar by user-aligned cosine, both directions."""

@@ -139,3 +139,19 @@ def test_top_k_uses_group_limit(spark):
     d = data_dir("sf0.001")
     df = R.top_k_neighbors(spark, d, 0.5, 3)
     assert "WindowGroupLimit" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_sampled_cosine_exact_without_sampling_and_close_with_it(spark):
+    d = data_dir("sf0.01")
+    ratings = spark.read.parquet(f"{d}/ratings.parquet")
+    exact = {(r.item1, r.item2): (r.score, r.num_pairs) for r in S.textbook_item_cosine(ratings).collect()}
+    full = {(r.item1, r.item2): (r.score, r.num_pairs)
+            for r in S.sampled_item_cosine(ratings, max_products_per_shopper=10_000).collect()}
+    assert full.keys() == exact.keys()
+    assert all(abs(full[k][0] - exact[k][0]) < 1e-9 and full[k][1] == exact[k][1]
+               for k in exact if exact[k][0] is not None)
+    sampled = {(r.item1, r.item2): r.score
+               for r in S.sampled_item_cosine(ratings, max_products_per_shopper=30).collect()}
+    strong = [k for k, (sc, n) in exact.items() if n >= 20 and sc is not None and k in sampled]
+    assert strong
+    assert sum(abs(sampled[k] - exact[k][0]) for k in strong) / len(strong) < 0.05
