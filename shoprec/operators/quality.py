@@ -46,6 +46,21 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return line_problems(lines)
 
 
+def classify_and_parse_lines(lines: DataFrame) -> DataFrame:
+    """Each line's recommender fields and its quarantine ``reason`` (NULL when readable)."""
+    from shoprec.functions import logline as L
+    staged = lines.select("line_id", "log_file", L.tokens(F.col("value")).alias("_t"))
+    t = F.col("_t")
+    rating = L.int_token(L.token(t, 5), "int")
+    user = L.int_token(L.token(t, 6), "bigint")
+    request = L.token(t, 8)
+    reason = (F.when(F.size(t) < 9, "short").when(rating.isNull(), "bad_rating")
+              .when(user.isNull(), "bad_user"))
+    return staged.select("line_id", "log_file", user.alias("user_id"),
+                         L.extract_action(request).alias("action"), rating.alias("rating"),
+                         L.extract_item_id(request).alias("item_id"), reason.alias("reason"))
+
+
 def classify_ratings(ratings: DataFrame, shopper_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
     """Ratings rows with a ``reason``: null_field, out_of_range, unknown_user, unknown_item."""
     users = shopper_ids.select(F.col("shopper_id").alias("user_id")).distinct() \

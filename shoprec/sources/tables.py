@@ -19,6 +19,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry heavy per-row work (tokenising and regular
+# expressions over long text lines).
+CPU_HEAVY = {"access_lines"}
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Redistribute a scan that yields fewer partitions than the cluster has cores.
+
+    A large file written as one row group is read by one task; the parsing
+    that follows would then run on one core.  Many-file inputs already scan
+    in parallel and are left untouched, so no shuffle is added at scale.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one input table with its fixed schema (no inference).
 
@@ -27,4 +46,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread_if_narrow(df) if name in CPU_HEAVY else df
