@@ -9,7 +9,8 @@ from shoprec.functions.weights import DEFAULT_WEIGHT, scaled_action_weight
 
 
 def weighted_rating_sums(logs: DataFrame, weights: dict | None = None,
-                         default: float = DEFAULT_WEIGHT) -> tuple[DataFrame, int]:
+                         default: float = DEFAULT_WEIGHT,
+                         group_extra: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
     """Exact per-(user, item) sums of rating x weight, kept as scaled integers.
 
     Returns ``(df, scale)`` where df has ``user_id, item_id, wsum, rated``:
@@ -19,7 +20,7 @@ def weighted_rating_sums(logs: DataFrame, weights: dict | None = None,
     order and still round to the same final value.
     """
     w, scale = scaled_action_weight(F.col("action"), weights, default)
-    sums = (logs.groupBy("user_id", "item_id")
+    sums = (logs.groupBy(*group_extra, "user_id", "item_id")
             .agg(F.sum(F.col("rating").cast("bigint") * w).alias("wsum"),
                  F.count("rating").alias("rated")))
     return sums, scale
