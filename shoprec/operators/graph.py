@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoprec.session import checkpoint_root
+from shoprec.session import materialize
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -14,19 +14,18 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
     Each round gives every node the smallest label among itself and its
     neighbours, then jumps each label to its own current label (pointer
-    jumping), which shortens chains quickly.  Labels are checkpointed every
-    round (a reliable checkpoint in the shared checkpoint folder), so the
-    plan never grows with the number of rounds and a lost executor only
-    costs the current round.
+    jumping), which shortens chains quickly.  Labels are written as a table
+    in the shared checkpoint folder every round, so the plan never grows
+    with the number of rounds and a lost executor only costs the current
+    round.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
     und = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
         F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
     und = und.unionByName(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    und = und.checkpoint()
+    und = materialize(und, "graph-edges")
     labels = und.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")) \
-        .withColumnRenamed("a", "node").checkpoint()
+        .withColumnRenamed("a", "node")
+    labels = materialize(labels, "graph-labels")
     for _ in range(max_iterations):
         via_edges = (und.join(labels.withColumnRenamed("node", "b"), "b")
                      .groupBy("a").agg(F.min("label").alias("nl"))
@@ -36,7 +35,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         jumped = (merged.join(merged.select(F.col("node").alias("label"), F.col("label").alias("ll")),
                               "label", "left")
                   .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        new_labels = jumped.checkpoint()
+        new_labels = materialize(jumped, "graph-labels")
         changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "node")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = new_labels

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoprec.session import checkpoint_root
+from shoprec.session import materialize
 
 ROWS_PER_BUCKET = 2000
 
@@ -34,8 +34,7 @@ def shopper_pairs(rows: DataFrame, columns: list[str], user: str = "user_id",
                           fanout.alias("_nb"))
     # Both sides of the self-join read the same reduced rows; materialise them
     # once in the shared checkpoint folder instead of computing them twice.
-    checkpoint_root(rows.sparkSession)
-    staged = staged.checkpoint()
+    staged = materialize(staged, "shopper-rows")
     left = staged.select("_u", "_i", *[F.col(c).alias(f"{c}_a") for c in columns],
                          F.pmod(F.xxhash64("_i"), F.col("_nb")).cast("int").alias("_s"))
     right = staged.select(F.col("_u").alias("_u2"), F.col("_i").alias("_j"),

@@ -82,3 +82,8 @@ def logs_to_ratings(actions: DataFrame) -> DataFrame:
     return actions.select(
         "user_id", "item_id", "rating", TP.ntz_date(F.col("ts")).alias("rated_on"),
     )
+
+
+def rating_triples(ratings: DataFrame) -> DataFrame:
+    """(user_id, item_id, rating): ratings without their date, the input of pairing."""
+    return ratings.select("user_id", "item_id", "rating")

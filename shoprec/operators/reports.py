@@ -107,3 +107,14 @@ def share_within(df: DataFrame, count_col: str, partition: list[str]) -> DataFra
     """Add ``share`` = count / total count of the partition (aggregated rows only)."""
     w = Window.partitionBy(*partition) if partition else Window.partitionBy()
     return df.withColumn("share", F.col(count_col) / F.sum(count_col).over(w))
+
+
+def lookup_category(df: DataFrame, products: DataFrame, item_col: str = "item_id") -> DataFrame:
+    """Rows of ``df`` whose product exists, with that product's category as stored.
+
+    ``product_id`` is unique in the catalogue, so the join never multiplies
+    rows; the catalogue is one row per product and AQE broadcasts it when its
+    measured size is small.
+    """
+    cats = products.select(F.col("product_id").alias(item_col), "category")
+    return df.join(cats, item_col, "inner")

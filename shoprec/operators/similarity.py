@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoprec.operators.pairs import ROWS_PER_BUCKET, expand_multiplicity, shopper_pairs
-from shoprec.session import checkpoint_root
+from shoprec.session import materialize
 
 
 def _rated(ratings: DataFrame) -> DataFrame:
@@ -114,8 +114,7 @@ def item_similarity(ratings: DataFrame, weighted: DataFrame, min_score: float |
     """
     # Per-product factors feed the pruning filter and both sides of the score;
     # one row per product, materialised once in the shared checkpoint folder.
-    checkpoint_root(ratings.sparkSession)
-    stats = weighted_item_stats(weighted).checkpoint()
+    stats = materialize(weighted_item_stats(weighted), "item-factors")
     rated = _rated(ratings)
     if min_score is not None and min_score >= 0:
         rated = rated.join(score_bound_items(stats, min_score), "item_id", "left_semi")

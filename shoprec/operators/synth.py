@@ -96,6 +96,16 @@ def expand_multiplicity_indexed(df: DataFrame, count_col: str, index_col: str,
     return small.unionByName(big)
 
 
+def assign_weighted(df: DataFrame, name: str, values: list, weights: list | None, row_key: F.Column,
+                    seed: int) -> DataFrame:
+    """Add column ``name``: a value drawn from ``values`` with ``weights`` (default equal).
+
+    The draw is a hash of (seed, name, row key), so it is the same for a row
+    whatever the partitioning or order, and independent of the row's values.
+    """
+    return df.withColumn(name, RND.weighted_choice(RND.uniform(seed, name, row_key), values, weights))
+
+
 def dense_index(dim: DataFrame, key: str, buckets: int = 256) -> DataFrame:
     """Number the distinct keys of ``dim`` 0..n-1 without a global sort.
 

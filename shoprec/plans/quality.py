@@ -13,7 +13,7 @@ from shoprec.operators.graph import connected_components
 from shoprec.operators.parsing import parse_access_events, parse_access_lines
 from shoprec.operators.preferences import weighted_ratings
 from shoprec.plans import sql_common as Q
-from shoprec.session import checkpoint_root, scratch_path
+from shoprec.session import materialize, scratch_path
 from shoprec.sources.store import FolderStore
 from shoprec.sources.tables import read_table
 
@@ -26,9 +26,9 @@ QUANTILE_ACCURACY = 10_000
 def quarantine_access_lines(spark: SparkSession, data_dir: str, store=None) -> DataFrame:
     """Write parsed good lines and a quarantine of unreadable lines; return the quarantine."""
     store = store or FolderStore(spark, scratch_path(spark, "store"))
-    checkpoint_root(spark)
-    # Tokenise once; both output tables are written from the checkpointed rows.
-    classified = QO.classify_and_parse_lines(read_table(spark, data_dir, "access_lines")).checkpoint()
+    # Tokenise once; both output tables are written from the materialised rows.
+    classified = materialize(QO.classify_and_parse_lines(read_table(spark, data_dir, "access_lines")),
+                             "classified-lines")
     store.replace("logs", classified.filter(F.col("reason").isNull())
                   .select("line_id", "user_id", "action", "rating", "item_id"))
     store.replace("quarantine_lines", classified.filter(F.col("reason").isNotNull())

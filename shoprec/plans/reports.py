@@ -194,10 +194,8 @@ def render_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Action-log rows with their product's category as stored in the catalogue."""
-    log = read_table(spark, data_dir, "action_log")
-    products = read_table(spark, data_dir, "products").select(
-        F.col("product_id").alias("item_id"), "category")
-    return log.join(products, "item_id", "inner").select(
+    return R.lookup_category(read_table(spark, data_dir, "action_log"),
+                             read_table(spark, data_dir, "products")).select(
         "user_id", "action", "access_path", "ts_text", "rating", "item_id", "category")
 
 

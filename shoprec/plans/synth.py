@@ -39,9 +39,8 @@ def assign_weighted(spark: SparkSession, data_dir: str, values: list | None = No
     """Every action-log row plus ``drawn``, a value drawn from a weighted list."""
     values = values or list(G.ACCESS_PATHS)
     log = G.row_keys(read_table(spark, data_dir, "action_log"))
-    drawn = RND.weighted_choice(RND.uniform(seed, "drawn", F.col("_rk")), values, weights)
-    return log.select("user_id", "action", "access_path", "ts_text", "rating", "item_id",
-                      drawn.alias("drawn"))
+    return G.assign_weighted(log, "drawn", values, weights, F.col("_rk"), seed).select(
+        "user_id", "action", "access_path", "ts_text", "rating", "item_id", "drawn")
 
 
 def assign_diurnal_time(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
