@@ -29,7 +29,7 @@ def parse_access_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -
     )
 
 
-def parse_access_events(lines: DataFrame) -> DataFrame:
+def parse_access_events(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every field of each access-log line as a typed event (one row per line).
 
     ``ts`` is the UTC instant, ``local_ts`` the clock time as written and
@@ -37,13 +37,13 @@ def parse_access_events(lines: DataFrame) -> DataFrame:
     clock and the offset read cleanly.
     """
     t = F.col("_t")
-    staged = lines.select("line_id", L.tokens(F.col("value")).alias("_t"))
+    staged = lines.select("line_id", *keep, L.tokens(F.col("value")).alias("_t"))
     clock_tok, offset_tok = L.token(t, 3), L.token(t, 4)
-    timed = staged.select("line_id", "_t", TP.access_time(clock_tok, offset_tok).alias("ts"))
+    timed = staged.select("line_id", *keep, "_t", TP.access_time(clock_tok, offset_tok).alias("ts"))
     good = F.col("ts").isNotNull()
     request = L.token(t, 8)
     return timed.select(
-        "line_id",
+        "line_id", *keep,
         L.token(t, 0).alias("host"),
         "ts",
         F.when(good, TP.access_local_time(clock_tok, offset_tok)).alias("local_ts"),

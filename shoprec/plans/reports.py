@@ -151,14 +151,20 @@ def top_items_per_category(spark: SparkSession, data_dir: str, k: int = 5,
 
 
 def activity_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actions and shoppers by sex, age band and action."""
-    acts = _actions(spark, data_dir).filter(F.col("ts").isNotNull())
+    """Actions and shoppers by sex, age band and action.
+
+    Actions are first counted per (shopper, action, day), so a very active
+    shopper reaches the profile join as a few rows per day, not raw actions.
+    """
+    acts = (_actions(spark, data_dir).filter(F.col("ts").isNotNull())
+            .groupBy("user_id", "action", TP.ntz_date(F.col("ts")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n")))
     shoppers = read_table(spark, data_dir, "shoppers").select(
         F.col("shopper_id").alias("user_id"), "sex", "birthdate")
     joined = acts.join(shoppers, "user_id", "inner")
-    band = R.age_band(R.age_years(F.col("birthdate"), TP.ntz_date(F.col("ts"))))
+    band = R.age_band(R.age_years(F.col("birthdate"), F.col("day")))
     return (joined.groupBy("sex", band.alias("band"), "action")
-            .agg(F.count(F.lit(1)).alias("actions"), F.countDistinct("user_id").alias("shoppers")))
+            .agg(F.sum("n").alias("actions"), F.countDistinct("user_id").alias("shoppers")))
 
 
 def shopper_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
@@ -174,10 +180,8 @@ def repeated_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day: lines, unparsed lines, late lines and the largest lag in days."""
     lines = read_table(spark, data_dir, "access_lines")
-    ev = _parse_events(lines).select("line_id", "ts")
-    staged = (lines.select("line_id", R.file_day(F.col("log_file")).alias("file_day"))
-              .join(ev, "line_id", "inner")
-              .select("file_day", TP.utc_date(F.col("ts")).alias("event_day"), "ts"))
+    staged = _parse_events(lines, keep=("log_file",)).select(
+        R.file_day(F.col("log_file")).alias("file_day"), TP.utc_date(F.col("ts")).alias("event_day"), "ts")
     late = F.col("event_day") < F.col("file_day")
     return staged.groupBy("file_day").agg(
         F.count(F.lit(1)).alias("lines"),
