@@ -78,7 +78,7 @@ def export_access_log_text(spark: SparkSession, data_dir: str, path: str | None
     return spark.read.option("lineSep", "\n").text(path)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 def _sql():
     from shoprec.plans.reports import ACTIONS_SQL

@@ -99,7 +99,7 @@ def load_or_refresh(spark: SparkSession, data_dir: str, store=None, min_score: f
     return run_load_or_refresh(spark, *_inputs(spark, data_dir), store, min_score, min_pairs, k)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 def _count_sql(name: str, source: str) -> str:
     return f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({source})"

@@ -99,7 +99,7 @@ def similar_item_groups(spark: SparkSession, data_dir: str, min_score: float = N
     return comps.join(sizes, "group_id").select(F.col("node").alias("item_id"), "group_id", "group_size")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 QUARANTINE_ACCESS_LINES_SQL = r"""
 SELECT line_id, log_file, reason FROM (

@@ -147,7 +147,7 @@ def recommendation_coverage(spark: SparkSession, data_dir: str, min_score: float
                       (F.col("served") / F.col("log_rows")).alias("served_share"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 WEIGHTED_RATINGS_SQL = Q.weighted_ratings_sql(Q.PARSED_LOGS_SQL)
 ITEM_SIMILARITY_SQL = Q.item_similarity_sql(WEIGHTED_RATINGS_SQL)

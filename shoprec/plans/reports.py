@@ -227,7 +227,7 @@ def dangling_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
                          read_table(spark, data_dir, "products").select(F.col("product_id").alias("key")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 # Typed access events; ts is the UTC instant of the written clock and offset.
 EVENTS_SQL = r"""

@@ -1,4 +1,4 @@
-"""Reference SQL shared by several queries (DuckDB dialect).
+"""Equivalent SQL (DuckDB dialect) shared by several queries.
 
 Views are named like the input tables: products, shoppers, ratings,
 action_log, access_lines.

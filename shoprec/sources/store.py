@@ -60,7 +60,7 @@ class JdbcStore:
              .option("query", f"SELECT * FROM {table} WHERE 1 = 0")
              .options(**self.properties).load().schema)
             return True
-        except Exception as exc:  # the driver reports a missing table as an SQL error
+        except Exception as exc:  # a missing table surfaces as an SQL error from the JDBC driver
             if "does not exist" in str(exc) or "not found" in str(exc).lower() or "SQLSyntaxError" in str(exc):
                 return False
             raise
