@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprec.operators.parsing import parse_access_lines
-from shoprec.plans.recommend import (DEFAULT_K, DEFAULT_MIN_PAIRS, DEFAULT_MIN_SCORE, recommend)
+from shoprec.plans.recommend import (DEFAULT_K, DEFAULT_MIN_PAIRS, DEFAULT_MIN_SCORE, parsed_logs_once,
+                                     recommend)
 from shoprec.session import scratch_path
 from shoprec.sources.store import FolderStore
 from shoprec.sources.tables import read_table
@@ -26,7 +27,7 @@ LOAD_MARKER = "shoppers"
 def run_refresh(lines: DataFrame, ratings: DataFrame, store, min_score: float = DEFAULT_MIN_SCORE,
                 min_pairs: int = DEFAULT_MIN_PAIRS, k: int = DEFAULT_K) -> DataFrame:
     """Recompute recommendations; replace the recommendations and ratings tables."""
-    logs = parse_access_lines(lines).select("user_id", "action", "rating", "item_id")
+    logs = parsed_logs_once(parse_access_lines(lines))
     store.replace("recommendations", recommend(logs, ratings, min_score, min_pairs, k))
     store.replace("ratings", ratings.select("user_id", "item_id", "rating", "rated_on"))
     return store.read("recommendations")

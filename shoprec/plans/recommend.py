@@ -14,6 +14,7 @@ from shoprec.operators import similarity as S
 from shoprec.operators.parsing import parse_access_lines, parse_action_log
 from shoprec.operators.preferences import weighted_ratings as _weighted_ratings
 from shoprec.plans import sql_common as Q
+from shoprec.session import materialize
 from shoprec.sources.tables import read_table
 
 DEFAULT_MIN_SCORE = N.DEFAULT_MIN_SCORE
@@ -53,10 +54,19 @@ def neighbour_table(logs: DataFrame, ratings: DataFrame, min_score: float = DEFA
 
 # ---------------------------------------------------------------- queries
 
+def parsed_logs_once(logs: DataFrame) -> DataFrame:
+    """Write the narrow parsed log rows once; both uses then read them, not the raw text.
+
+    Parsed rows are a few integer columns, a small fraction of the raw lines,
+    so one write replaces a second scan and tokenisation of the largest table.
+    """
+    return materialize(logs.select("user_id", "action", "rating", "item_id"), "parsed-logs")
+
+
 def recommend_for_log_rows(spark: SparkSession, data_dir: str, min_score: float = DEFAULT_MIN_SCORE,
                            min_pairs: int = DEFAULT_MIN_PAIRS, k: int = DEFAULT_K) -> DataFrame:
     """Flagship: per access-log row, up to four similar higher-id products."""
-    return recommend(access_logs(spark, data_dir), read_table(spark, data_dir, "ratings"),
+    return recommend(parsed_logs_once(access_logs(spark, data_dir)), read_table(spark, data_dir, "ratings"),
                      min_score, min_pairs, k)
 
 
@@ -134,7 +144,7 @@ def recommend_textbook_cosine(spark: SparkSession, data_dir: str, min_score: flo
 def recommendation_coverage(spark: SparkSession, data_dir: str, min_score: float = DEFAULT_MIN_SCORE,
                             min_pairs: int = DEFAULT_MIN_PAIRS, k: int = DEFAULT_K) -> DataFrame:
     """Per parsed action: log rows, rows served a recommendation, filled slots, share."""
-    logs = access_logs(spark, data_dir)
+    logs = parsed_logs_once(access_logs(spark, data_dir))
     top = neighbour_table(logs, read_table(spark, data_dir, "ratings"), min_score, min_pairs, k)
     slots = sum(F.when(F.col(f"rec{n}").isNotNull(), 1).otherwise(0) for n in range(1, 5))
     served = top.select("item_id", F.lit(1).alias("_served"), slots.alias("_slots"))
