@@ -19,6 +19,27 @@ from shoprec.session import materialize
 ROWS_PER_BUCKET = 2000
 
 
+def _pairing_tasks(spark) -> int:
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    configured = int(setting) if str(setting).isdigit() else 200
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def bucket_rows(rows: DataFrame, columns: list[str], user: str = "user_id", item: str = "item_id",
+                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Rows with a shopper and product, plus ``_nb``: that shopper's number of pairing buckets.
+
+    Materialised once in the shared checkpoint folder, because both sides of
+    the self-join read it.
+    """
+    keyed = rows.filter(F.col(user).isNotNull() & F.col(item).isNotNull())
+    fanout = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)).over(Window.partitionBy(user))
+                                         / F.lit(rows_per_bucket))).cast("int")
+    staged = keyed.select(F.col(user).alias("_u"), F.col(item).alias("_i"), *columns,
+                          fanout.alias("_nb"))
+    return materialize(staged, "shopper-rows")
+
+
 def shopper_pairs(rows: DataFrame, columns: list[str], user: str = "user_id",
                   item: str = "item_id", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """All pairs (a, b) of rows of the same shopper with a.item < b.item.
@@ -27,16 +48,15 @@ def shopper_pairs(rows: DataFrame, columns: list[str], user: str = "user_id",
     ``item1, item2`` plus ``<col>_a`` and ``<col>_b`` for each column and the
     shopper as ``user_id``.  Rows with a NULL shopper or product never pair.
     """
-    keyed = rows.filter(F.col(user).isNotNull() & F.col(item).isNotNull())
-    fanout = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)).over(Window.partitionBy(user))
-                                         / F.lit(rows_per_bucket))).cast("int")
-    staged = keyed.select(F.col(user).alias("_u"), F.col(item).alias("_i"), *columns,
-                          fanout.alias("_nb"))
-    # Both sides of the self-join read the same reduced rows; materialise them
-    # once in the shared checkpoint folder instead of computing them twice.
-    staged = materialize(staged, "shopper-rows")
+    staged = bucket_rows(rows, columns, user, item, rows_per_bucket)
     left = staged.select("_u", "_i", *[F.col(c).alias(f"{c}_a") for c in columns],
                          F.pmod(F.xxhash64("_i"), F.col("_nb")).cast("int").alias("_s"))
+    # Spread (shopper, bucket) over tasks explicitly.  Pair output is far larger
+    # than its input, so neither a broadcast of the small right side (which
+    # would keep a shopper's rows in the task that read them) nor AQE's
+    # coalescing of small input partitions may put one shopper's buckets back
+    # into one task; a repartition with an explicit count is never coalesced.
+    left = left.repartition(_pairing_tasks(rows.sparkSession), "_u", "_s")
     right = staged.select(F.col("_u").alias("_u2"), F.col("_i").alias("_j"),
                           *[F.col(c).alias(f"{c}_b") for c in columns],
                           F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_s2"))
