@@ -14,17 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoprec.session import materialize
+from shoprec.session import materialize, spread_tasks
 
 ROWS_PER_BUCKET = 2000
 
 
-def _pairing_tasks(spark) -> int:
-    setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
-    configured = int(setting) if str(setting).isdigit() else 200
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
 def bucket_rows(rows: DataFrame, columns: list[str], user: str = "user_id", item: str = "item_id",
                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Rows with a shopper and product, plus ``_nb``: that shopper's number of pairing buckets.
@@ -56,7 +50,7 @@ def shopper_pairs(rows: DataFrame, columns: list[str], user: str = "user_id",
     # would keep a shopper's rows in the task that read them) nor AQE's
     # coalescing of small input partitions may put one shopper's buckets back
     # into one task; a repartition with an explicit count is never coalesced.
-    left = left.repartition(_pairing_tasks(rows.sparkSession), "_u", "_s")
+    left = left.repartition(spread_tasks(rows.sparkSession), "_u", "_s")
     right = staged.select(F.col("_u").alias("_u2"), F.col("_i").alias("_j"),
                           *[F.col(c).alias(f"{c}_b") for c in columns],
                           F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_s2"))
@@ -81,7 +75,7 @@ def expand_multiplicity(df: DataFrame, count_col: str, chunk: int = 100_000) ->
     big = (df.filter(cnt > chunk)
            .select(*cols, cnt.alias("_n"),
                    F.explode(F.sequence(F.lit(0), ((cnt - 1) / chunk).cast("long"))).alias("_c"))
-           .repartition(F.xxhash64(*cols, "_c"))
+           .repartition(spread_tasks(df.sparkSession), F.xxhash64(*cols, "_c"))
            .select(*cols, F.explode(F.sequence(
                F.lit(1), F.least(F.lit(chunk), F.col("_n") - F.col("_c") * chunk).cast("int")))
                .alias("_rep"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoprec.functions import random as RND
 from shoprec.functions import timeparse as TP
+from shoprec.session import spread_tasks
 
 FIRST_ID = 100001
 
@@ -90,7 +91,7 @@ def expand_multiplicity_indexed(df: DataFrame, count_col: str, index_col: str,
     big = (df.filter(cnt > chunk)
            .select(*cols, cnt.alias("_n"),
                    F.explode(F.sequence(F.lit(0), ((cnt - 1) / chunk).cast("long"))).alias("_c"))
-           .repartition(F.xxhash64(*cols, "_c"))
+           .repartition(spread_tasks(df.sparkSession), F.xxhash64(*cols, "_c"))
            .select(*cols, F.explode(F.sequence(
                F.col("_c") * chunk + 1, F.least(F.col("_n"), (F.col("_c") + 1) * chunk))).alias(index_col)))
     return small.unionByName(big)

@@ -69,3 +69,15 @@ def materialize(df, label: str):
     path = scratch_path(spark, label)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread_tasks(spark: SparkSession) -> int:
+    """Partition count for spreading small inputs that produce large outputs.
+
+    Used with an explicit ``repartition(n, ...)``, which AQE never coalesces:
+    coalescing judges partitions by input bytes, which says nothing about how
+    many rows a task will emit.
+    """
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    configured = int(setting) if str(setting).isdigit() else 200
+    return max(configured, spark.sparkContext.defaultParallelism)
