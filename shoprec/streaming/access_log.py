@@ -37,6 +37,16 @@ def read_action_log_stream(spark: SparkSession, path: str, max_files: int | None
     return _file_stream(spark, schemas.ACTION_LOG, path, max_files)
 
 
+def read_action_log_csv_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """CSV action-log batches (headed, columns ID, Action, Access_path, timestamp, preference,
+    ItemID) landing in ``path``, as raw rows with the time still text."""
+    reader = (spark.readStream.schema(schemas.ACTION_LOG).option("header", "true")
+              .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE"))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.csv(path)
+
+
 def _run(writer, once: bool) -> StreamingQuery:
     query = (writer.trigger(once=True) if once else writer.trigger(availableNow=True)).start()
     query.awaitTermination()

@@ -9,7 +9,7 @@ from shoprec.operators.preferences import weighted_ratings
 from shoprec.plans import recommend as R
 from shoprec.plans import sql_common as Q
 
-from conftest import assert_same, data_dir, duck
+from conftest import assert_same, data_dir, duck, rows_of
 
 RATINGS = [(1, 10, 5), (1, 20, 3), (1, 30, 4), (2, 10, 4), (2, 20, 2), (2, 20, 5),
            (3, 20, 1), (3, 40, 2), (3, 50, 3), (4, 10, 2), (4, 60, 2), (4, 70, 1)]
@@ -155,3 +155,17 @@ def test_sampled_cosine_exact_without_sampling_and_close_with_it(spark):
     strong = [k for k, (sc, n) in exact.items() if n >= 20 and sc is not None and k in sampled]
     assert strong
     assert sum(abs(sampled[k] - exact[k][0]) for k in strong) / len(strong) < 0.05
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    d = data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = rows_of(R.recommend_for_log_rows(spark, d, 0.5, 3).collect())
+        b = rows_of(R.co_rated_pairs(spark, d).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "29")
+        assert rows_of(R.recommend_for_log_rows(spark, d, 0.5, 3).collect()) == a
+        assert rows_of(R.co_rated_pairs(spark, d).collect()) == b
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

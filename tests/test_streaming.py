@@ -69,3 +69,23 @@ def test_hourly_stream_counts_every_line_once(spark):
     # Lines later than the watermark may be dropped; with whole-file batches none are.
     assert final.select(F.sum("lines")).first()[0] <= want.select(F.sum("count")).first()[0]
     assert final.select(F.sum("lines")).first()[0] > 0
+
+
+def test_action_log_csv_batches(spark):
+    import datetime as dt
+    from shoprec.operators.parsing import parse_action_log
+    src = tempfile.mkdtemp(prefix="csv-", dir="/tmp") + "/in"
+    out = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    # made-up action rows; the second batch has an unreadable time and a padded action
+    first = "ID,Action,Access_path,timestamp,preference,ItemID\n1,Buy,naver,05/Mar/2026:07:08:09,3,100042\n"
+    second = "ID,Action,Access_path,timestamp,preference,ItemID\r\n2,View ,,N/A,,\r\n3,ItemSearch,etc,2026-03-06,2,7\r\n"
+    import os
+    os.makedirs(src)
+    open(src + "/a.csv", "w").write(first)
+    S.append_actions(S.read_action_log_csv_stream(spark, src, max_files=1), out + "/t", out + "/ck")
+    open(src + "/b.csv", "w").write(second)
+    S.append_actions(S.read_action_log_csv_stream(spark, src, max_files=1), out + "/t", out + "/ck")
+    got = sorted(tuple(r) for r in spark.read.parquet(out + "/t").collect())
+    assert got == [(1, "Buy", "naver", dt.datetime(2026, 3, 5, 7, 8, 9), 3, 100042),
+                   (2, "View ", None, None, None, None),
+                   (3, "ItemSearch", "etc", dt.datetime(2026, 3, 6), 2, 7)]
