@@ -66,9 +66,73 @@ def _exploded(recs: DataFrame) -> DataFrame:
         "u", F.col("r.i").alias("i"), F.col("r.rating").cast("double").alias("score"))
 
 
+# Item factors are broadcast to the scoring tasks only up to this many products
+# (about 160 MB at rank 20); larger catalogues use MLlib's blocked scoring.
+MAX_BROADCAST_ITEMS = 1_000_000
+# Shoppers scored together in one matrix product inside a task.
+SCORING_BATCH = 512
+
+
+def _top_unseen_scorer(item_ids, item_matrix, n: int):
+    """A mapInPandas function: exact top-n unseen products for each shopper in a batch."""
+    import numpy as np
+    import pandas as pd
+
+    def score(batches):
+        ids, mat = item_ids.value, item_matrix.value
+        for pdf in batches:
+            for start in range(0, len(pdf), SCORING_BATCH):
+                part = pdf.iloc[start:start + SCORING_BATCH]
+                users = np.stack(part["features"].to_numpy()).astype(np.float64)
+                scores = users @ mat.T
+                for row, seen in enumerate(part["seen"].to_numpy()):
+                    if seen is not None and len(seen):
+                        scores[row, np.searchsorted(ids, np.asarray(seen, dtype=np.int64))] = -np.inf
+                k = min(n, scores.shape[1])
+                out_u, out_r, out_i, out_s = [], [], [], []
+                for row, u in enumerate(part["u"].to_numpy()):
+                    cand = np.argpartition(-scores[row], k - 1)[:k] if k < scores.shape[1] else np.arange(k)
+                    cand = cand[np.isfinite(scores[row, cand])]
+                    order = np.lexsort((ids[cand], -scores[row, cand]))
+                    for rank, c in enumerate(cand[order], start=1):
+                        out_u.append(int(u)); out_r.append(rank)
+                        out_i.append(int(ids[c])); out_s.append(float(scores[row, c]))
+                yield pd.DataFrame({"u": pd.array(out_u, dtype="int32"), "rank": pd.array(out_r, dtype="int32"),
+                                    "i": pd.array(out_i, dtype="int32"), "score": out_s})
+    return score
+
+
 def recommend_unseen(model, train: DataFrame, users: DataFrame, items: DataFrame,
                      n: int = TOP_N) -> DataFrame:
-    """Top n products per trained shopper among products not in its training rows."""
+    """Top n products per trained shopper among products not in its training rows.
+
+    Shopper factors are scored in batches against the item factors, which
+    are broadcast after checking their row count (the catalogue, unlike the
+    shopper base, does not grow with the data); each shopper's training
+    products are excluded exactly.  Catalogues above the limit fall back to
+    MLlib's blocked scoring.
+    """
+    import numpy as np
+    spark = train.sparkSession
+    factors = model.itemFactors
+    if factors.count() > MAX_BROADCAST_ITEMS:
+        return recommend_unseen_blocked(model, train, users, items, n)
+    rows = factors.orderBy("id").collect()
+    sc = spark.sparkContext
+    item_ids = sc.broadcast(np.array([r.id for r in rows], dtype=np.int64))
+    item_matrix = sc.broadcast(np.array([r.features for r in rows], dtype=np.float64))
+    seen = (train.join(users, "user_id").join(items, "item_id")
+            .groupBy("u").agg(F.collect_list("i").alias("seen")))
+    user_factors = model.userFactors.select(F.col("id").alias("u"), "features").join(seen, "u", "left")
+    ranked = user_factors.mapInPandas(_top_unseen_scorer(item_ids, item_matrix, n),
+                                      "u int, rank int, i int, score double")
+    return (ranked.join(users, "u").join(items, "i")
+            .select("user_id", "rank", "item_id", "score"))
+
+
+def recommend_unseen_blocked(model, train: DataFrame, users: DataFrame, items: DataFrame,
+                             n: int = TOP_N) -> DataFrame:
+    """Top n unseen products with MLlib's blocked all-pairs scoring, for very large catalogues."""
     seen = train.join(users, "user_id").join(items, "item_id").select("u", "i")
     per_user = seen.groupBy("u").agg(F.count(F.lit(1)).alias("_seen"))
     light = _exploded(model.recommendForAllUsers(n + CANDIDATE_DEPTH))
