@@ -12,7 +12,6 @@ from shoprec.operators import similarity as S
 from shoprec.operators.graph import connected_components
 from shoprec.operators.parsing import parse_access_events, parse_access_lines
 from shoprec.operators.preferences import weighted_ratings
-from shoprec.plans import sql_common as Q
 from shoprec.session import materialize, scratch_path
 from shoprec.sources.store import FolderStore
 from shoprec.sources.tables import read_table

@@ -11,8 +11,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoprec import schemas
-from shoprec.functions import random as RND
 from shoprec.operators import synth as G
 from shoprec.operators.render import render_lines
 from shoprec.session import scratch_path
@@ -63,6 +61,11 @@ def synth_products(spark: SparkSession, data_dir: str, n: int | None = None, see
     return G.synth_products(spark, _size(spark, data_dir, "products", n), _categories(spark, data_dir), seed)
 
 
+def synth_shoppers(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = SEED) -> DataFrame:
+    """Synthetic shopper profiles, as many as the given profile table by default."""
+    return G.synth_shoppers(spark, _size(spark, data_dir, "shoppers", n), seed)
+
+
 def synth_ratings(spark: SparkSession, data_dir: str, n: int | None = None, start=START, end=END,
                   seed: int = SEED) -> DataFrame:
     """A synthetic ratings feed over the given shoppers and products."""

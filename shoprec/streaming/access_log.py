@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoprec import schemas
-from shoprec.functions import timeparse as TP
 from shoprec.operators.parsing import parse_access_events, parse_access_lines, parse_action_log
 from shoprec.operators.preferences import finish_weighted_rating, weighted_rating_sums
 from shoprec.session import scratch_path

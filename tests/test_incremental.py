@@ -2,7 +2,6 @@
 
 import tempfile
 
-from pyspark.sql import functions as F
 
 from shoprec.operators import neighbors as N
 from shoprec.operators import similarity as S

@@ -1,7 +1,6 @@
 """Quarantines against SQL; sketches within their stated error; components by brute force."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoprec.operators.graph import connected_components
 from shoprec.plans import quality as P

@@ -1,7 +1,6 @@
 """The recommender on a small hand-built case, and against SQL on the data folders."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoprec.operators import neighbors as N
 from shoprec.operators import similarity as S

@@ -73,7 +73,6 @@ def test_hourly_stream_counts_every_line_once(spark):
 
 def test_action_log_csv_batches(spark):
     import datetime as dt
-    from shoprec.operators.parsing import parse_action_log
     src = tempfile.mkdtemp(prefix="csv-", dir="/tmp") + "/in"
     out = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     # made-up action rows; the second batch has an unreadable time and a padded action

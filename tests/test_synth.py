@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from shoprec.functions import random as RND
@@ -139,3 +138,15 @@ def test_generation_jobs(spark, tmp_path):
     daily = {r.dataset: r.row_count for r in P.generate_daily_inputs(
         spark, d, str(tmp_path / "daily"), sizes={"ratings": 500, "access_log": 700}).collect()}
     assert daily == {"ratings": 500, "access_log": 700}
+
+
+def test_synth_shoppers(spark):
+    d = data_dir("sf0.001")
+    df = P.synth_shoppers(spark, d, n=3000)
+    row = df.agg(F.min("shopper_id"), F.max("shopper_id"), F.countDistinct("shopper_id"),
+                 F.min("birthdate"), F.max("birthdate")).first()
+    assert tuple(row)[:3] == (100001, 103000, 3000)
+    assert row[3] >= dt.date(1950, 1, 1) and row[4] <= dt.date(2007, 12, 31)
+    assert df.filter(~F.col("address").contains("\n") | ~F.col("address").contains(",")).count() == 0
+    got = shares(df, "sex")
+    assert set(got) == {"M", "F"} and abs(got["M"] - 0.5) < 0.05
