@@ -15,7 +15,7 @@ from shoprec.functions import random as RND
 from shoprec.operators.parsing import parse_access_lines
 from shoprec.operators.preferences import weighted_ratings
 from shoprec.operators.synth import dense_index
-from shoprec.session import checkpoint_root
+from shoprec.session import checkpoint_root, materialize
 from shoprec.sources.tables import read_table
 
 TOP_N = 10
@@ -53,7 +53,11 @@ def train_als(train: DataFrame, rank: int = 20, reg: float = 1.0, alpha: float =
     """Fit implicit ALS on (user_id, item_id, weighted_rating); returns (model, users, items)."""
     from pyspark.ml.recommendation import ALS
     checkpoint_root(train.sparkSession)
+    # ALS reads its input several times while building its blocks; write the
+    # indexed training rows once so the log parsing upstream is not repeated.
+    train = materialize(train.select("user_id", "item_id", "weighted_rating"), "als-train")
     users, items = _indexed(train)
+    users, items = materialize(users, "als-users"), materialize(items, "als-items")
     data = train.join(users, "user_id").join(items, "item_id").select("u", "i", "weighted_rating")
     als = ALS(rank=rank, regParam=reg, alpha=alpha, maxIter=iterations, implicitPrefs=True, seed=seed,
               userCol="u", itemCol="i", ratingCol="weighted_rating", coldStartStrategy="drop",

@@ -24,18 +24,40 @@ def table_path(data_dir: str, name: str) -> str:
 CPU_HEAVY = {"access_lines"}
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Redistribute a scan that yields fewer partitions than the cluster has cores.
+# Spread copies already written in this application: (app, path, size, mtime) -> folder.
+_SPREAD_COPIES: dict = {}
 
-    A large file written as one row group is read by one task; the parsing
-    that follows would then run on one core.  Many-file inputs already scan
-    in parallel and are left untouched, so no shuffle is added at scale.
+
+def _file_identity(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return (spark.sparkContext.applicationId, path, status.getLen(), status.getModificationTime())
+
+
+def spread_if_narrow(df: DataFrame, path: str) -> DataFrame:
+    """A scan that yields fewer partitions than the cluster has cores, rewritten into that many files.
+
+    A large file written as one row group is read by one task, and the
+    regex-heavy parsing that follows would run on one core.  A repartition
+    alone does not help: filters on parsed columns are pushed through it
+    into that single scan task.  So a narrow input is written once, spread
+    over as many files as there are cores, in the shared checkpoint folder
+    (reused for the rest of the application while the source is unchanged),
+    and later scans and pushed filters run in parallel.  Many-file inputs
+    already scan in parallel and are used as they are.
     """
+    from shoprec.session import scratch_path
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    key = _file_identity(spark, path)
+    if key not in _SPREAD_COPIES:
+        target = scratch_path(spark, "spread")
+        df.repartition(cores).write.mode("overwrite").parquet(target)
+        _SPREAD_COPIES[key] = target
+    return spark.read.schema(df.schema).parquet(_SPREAD_COPIES[key])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,5 +68,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    df = reader.parquet(table_path(data_dir, name))
-    return spread_if_narrow(df) if name in CPU_HEAVY else df
+    path = table_path(data_dir, name)
+    df = reader.parquet(path)
+    return spread_if_narrow(df, path) if name in CPU_HEAVY else df
