@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoprec.functions import logline as L
 from shoprec.functions import timeparse as TP
+from shoprec.session import materialize
 
 # Browser family by user-agent text, first match wins (case-sensitive).
 BROWSER_RULES = [
@@ -83,18 +84,39 @@ def file_day(log_file):
     return TP.iso_date_midnight(text).cast("date")
 
 
-def sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def sessions(events: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 3600) -> DataFrame:
     """Cut each shopper's lines into sessions split by more than ``gap`` of silence.
 
-    Uses Spark's session windows: sessions are merged locally in each map
-    task before the shuffle, so a very active shopper sends session
-    summaries, not raw lines, to the final merge.  The window gap is one
-    microsecond longer than ``gap`` because a line exactly ``gap`` after the
-    previous one still belongs to the same session.
+    A shopper may own a large share of all lines, so rows are never grouped
+    by shopper alone.  They are ordered within (shopper, time bucket); the
+    first line of a bucket compares with the last time of the shopper's
+    previous non-empty bucket, and a session that began in an earlier bucket
+    is carried forward, both from small per-bucket tables (one row per
+    shopper and bucket).  Sessions are then aggregated by (shopper, start),
+    partially before the shuffle.  Equal times never split a session.
     """
-    rows = events.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    win = F.session_window("ts", f"{gap_minutes} minutes 1 microsecond")
-    return (rows.groupBy("user_id", win)
+    gap = gap_minutes * 60 * 1_000_000
+    rows = (events.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+            .select("user_id", "ts", "item_id", "action", F.unix_micros("ts").alias("_us"))
+            .withColumn("_b", F.floor(F.col("_us") / (bucket_seconds * 1_000_000))))
+    # Both narrow row tables feed several branches; write each once.
+    rows = materialize(rows, "session-rows")
+    by_shopper = Window.partitionBy("user_id").orderBy("_b")
+    bounds = (rows.groupBy("user_id", "_b").agg(F.max("_us").alias("_last"))
+              .select("user_id", "_b", F.lag("_last").over(by_shopper).alias("_prev_last")))
+    in_bucket = Window.partitionBy("user_id", "_b").orderBy("_us")
+    flagged = (rows.join(bounds, ["user_id", "_b"])
+               .withColumn("_prev", F.coalesce(F.lag("_us").over(in_bucket), F.col("_prev_last")))
+               .withColumn("_new", F.col("_prev").isNull() | (F.col("_us") - F.col("_prev") > gap)))
+    flagged = flagged.withColumn("_start_here", F.last(F.when(F.col("_new"), F.col("_us")), ignorenulls=True)
+                                 .over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    flagged = materialize(flagged, "session-flags")
+    carried = (flagged.groupBy("user_id", "_b").agg(F.max(F.when(F.col("_new"), F.col("_us"))).alias("_ls"))
+               .select("user_id", "_b", F.last("_ls", ignorenulls=True).over(
+                   by_shopper.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried")))
+    keyed = (flagged.join(carried, ["user_id", "_b"])
+             .withColumn("_start", F.coalesce(F.col("_start_here"), F.col("_carried"))))
+    return (keyed.groupBy("user_id", "_start")
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
                  F.count(F.lit(1)).alias("lines"),
                  F.size(F.collect_set("item_id")).cast("bigint").alias("items"),

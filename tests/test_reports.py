@@ -34,3 +34,19 @@ def test_sessions_split_only_beyond_gap(spark):
     df = spark.createDataFrame(rows, "user_id bigint, ts timestamp, item_id bigint, action string")
     got = sorted((r.user_id, r.lines, r.items, r.bought) for r in sessions(df).collect())
     assert got == [(1, 1, 1, False), (1, 2, 2, True), (2, 1, 0, False)]
+
+
+def test_sessions_across_buckets(spark):
+    from datetime import datetime, timedelta
+    from shoprec.operators.reports import sessions
+    base = datetime(2024, 1, 1, 9, 50, 0)
+    # one session spanning several hour buckets, then a gap, then a late-night session over midnight
+    times = [base + timedelta(minutes=20 * i) for i in range(10)]
+    times += [times[-1] + timedelta(minutes=31)]
+    times += [datetime(2024, 1, 1, 23, 45), datetime(2024, 1, 2, 0, 10), datetime(2024, 1, 2, 0, 10)]
+    rows = [(7, t, i % 3, "View") for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "user_id bigint, ts timestamp, item_id bigint, action string")
+    got = sorted((r.session_start, r.lines) for r in sessions(df, bucket_seconds=3600).collect())
+    assert got == [(times[0], 10), (times[10], 1), (datetime(2024, 1, 1, 23, 45), 3)]
+    tiny = sorted((r.session_start, r.lines) for r in sessions(df, bucket_seconds=60).collect())
+    assert tiny == got
