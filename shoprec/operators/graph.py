@@ -1,4 +1,4 @@
-"""Connected components of an undirected product graph by min-label propagation."""
+"""Connected components of an undirected graph by min-label propagation."""
 
 from __future__ import annotations
 
@@ -8,37 +8,35 @@ from pyspark.sql import functions as F
 from shoprec.session import materialize
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, group_id) where group_id is the smallest node of the component.
 
     Each round gives every node the smallest label among itself and its
     neighbours, then jumps each label to its own current label (pointer
-    jumping), which shortens chains quickly.  Labels are written as a table
-    in the shared checkpoint folder every round, so the plan never grows
-    with the number of rounds and a lost executor only costs the current
-    round.
+    jumping), which shortens chains quickly.  Rounds repeat until no label
+    changes, so components of any length are complete.  Labels are written as
+    a table in the shared checkpoint folder every round, so the plan never
+    grows with the number of rounds and a lost executor only costs the
+    current round.
     """
     und = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
         F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
     und = und.unionByName(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     und = materialize(und, "graph-edges")
-    labels = und.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")) \
-        .withColumnRenamed("a", "node")
+    labels = und.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")) \
+        .select("node", F.least("node", "near").alias("label"))
     labels = materialize(labels, "graph-labels")
-    for _ in range(max_iterations):
+    changed = True
+    while changed:
         via_edges = (und.join(labels.withColumnRenamed("node", "b"), "b")
-                     .groupBy("a").agg(F.min("label").alias("nl"))
-                     .withColumnRenamed("a", "node"))
-        merged = (labels.join(via_edges, "node", "left")
-                  .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (merged.join(merged.select(F.col("node").alias("label"), F.col("label").alias("ll")),
-                              "label", "left")
-                  .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        new_labels = materialize(jumped, "graph-labels")
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
-    return labels.select(F.col("node"), F.col("label").alias("group_id"))
+                     .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near")))
+        merged = labels.join(via_edges, "node").select(
+            "node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
+        jump_to = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        labels = materialize(
+            merged.join(jump_to, "label").select(
+                "node", F.least("label", "next").alias("label"),
+                (F.least("label", "next") != F.col("old")).alias("changed")), "graph-labels")
+        changed = not labels.filter("changed").isEmpty()
+        labels = labels.select("node", "label")
+    return labels.withColumnRenamed("label", "group_id")
