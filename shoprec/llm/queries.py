@@ -8,7 +8,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoprec.llm import decontaminate, language, lines, minmax, mixing, quality, tokens
+from shoprec.llm import decontaminate, katz, language, lines, minmax, mixing, passages, quality, tokens
 from shoprec.session import materialize
 from shoprec.sources.tables import table_path
 
@@ -106,3 +106,17 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "b.n_words", "b.n_hit", F.size("b.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("b.items", ","), 256).alias("items_sha256"),
         ((F.col("b.n_hit") > 0) & (20 * F.col("b.n_hit") >= F.col("b.n_words"))).alias("contaminated"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is under a language model of six sevenths of the corpus."""
+    docs = _documents(spark, data_dir)
+    model = katz.train(docs.filter(~held_out("doc_id", 7)))
+    return katz.score(docs, model).select(
+        "doc_id", held_out("doc_id", 7).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def fuzzy_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that documents share with earlier ones, word for word or with small changes."""
+    return passages.repeated_passages(_documents(spark, data_dir))
