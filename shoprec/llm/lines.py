@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoprec.llm.align import edit_similarity
 from shoprec.llm.near import similar_groups
 from shoprec.llm.words import ALNUM_WORDS, hash_words, mix, struct_array, text_udf
 from shoprec.session import materialize
@@ -20,14 +21,41 @@ from shoprec.session import materialize
 MIN_SIMILARITY = 0.9
 _SALTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], dtype=np.uint64)
 BLOCKS = 2 * len(_SALTS)
+MAX_DIFFERING = 64  # bits: a quarter of the signature
+
+
+# Each byte value with its bits spread over the eight bytes of a word, to count eight bits in one addition.
+_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
+_LANE = 255  # additions that a byte can count
+
+
+def _repeats(hashes: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """How often each word has occurred before in its line."""
+    order = np.lexsort((hashes, line))
+    same = (np.diff(hashes[order]) == 0) & (np.diff(line[order]) == 0)
+    place = np.arange(len(order))
+    first = np.maximum.accumulate(np.where(np.append(False, same), 0, place))
+    out = np.empty(len(order), np.uint64)
+    out[order] = place - first
+    return out
 
 
 def simhash(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """(lines, 4) 64-bit words: each bit is the majority of that bit over a line's word hashes."""
-    salted = mix(hashes[:, None] ^ _SALTS)
-    bits = np.unpackbits(salted.view(np.uint8), axis=1)
+    """(lines, 4) 64-bit words: each bit is the majority of that bit over a line's word hashes.
+
+    A word's repetitions hash differently, or the most common words would
+    outvote all others and make unrelated lines alike.
+    """
     lengths = np.diff(np.append(starts, len(hashes)))
-    ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
+    hashes = hashes + _repeats(hashes, np.repeat(np.arange(len(starts)), lengths)) * _SALTS[1]
+    pieces = -(-lengths // _LANE)
+    line_at = np.cumsum(pieces) - pieces
+    piece_at = np.repeat(starts, pieces) + _LANE * (np.arange(pieces.sum()) - np.repeat(line_at, pieces))
+    salted = mix(hashes[:, None] ^ _SALTS).view(np.uint8)
+    counted = np.stack([np.add.reduceat(_SPREAD[salted[:, i]], piece_at) for i in range(salted.shape[1])], axis=1)
+    ones = counted.view(np.uint8).astype(np.int32)
+    if len(piece_at) > len(starts):
+        ones = np.add.reduceat(ones, line_at, axis=0)
     return np.packbits(2 * ones > lengths[:, None], axis=1).view(np.uint64)
 
 
@@ -56,10 +84,41 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
 
 
+def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
+    return pa.array([edit_similarity(x, y) >= MIN_SIMILARITY for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)])
+
+
 def _similar(a: Column, b: Column) -> Column:
-    most = F.greatest(F.length(a), F.length(b))
-    allowed = F.floor(most * (1 - MIN_SIMILARITY)).cast("int")
-    return (F.abs(F.length(a) - F.length(b)) <= allowed) & (F.call_function("levenshtein", a, b, allowed) >= 0)
+    """Edit similarity of two (blocks, line); lengths or signatures far apart already show that it is too low."""
+    differing = sum((F.bit_count(a["blocks"][i].bitwiseXOR(b["blocks"][i])) for i in range(BLOCKS)), F.lit(0))
+    x, y = F.length(a["line"]), F.length(b["line"])
+    return ((2 * F.least(x, y) >= MIN_SIMILARITY * (x + y)) & (differing <= MAX_DIFFERING)
+            & F.arrow_udf(_alike, "boolean")(a["line"], b["line"]))
+
+
+def _line_links(probes: pa.Array, others: pa.Array) -> pa.Array:
+    """For each row, a link from each probe to each label with a similar line among the others."""
+    def parts(chunk: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+        content = chunk.field("content")
+        return (chunk.field("id").to_numpy(), chunk.field("label").to_numpy(),
+                content.field("blocks").flatten().to_numpy().reshape(-1, BLOCKS), content.field("line").to_pylist())
+
+    out = []
+    for row in range(len(probes)):
+        ids, labels, blocks, lines = parts(probes[row].values)
+        other_ids, other_labels, other_blocks, other_lines = parts(others[row].values)
+        lengths = np.array(list(map(len, other_lines)))
+        links = []
+        for i, line in enumerate(lines):
+            near = np.bitwise_count(other_blocks ^ blocks[i]).sum(axis=1) <= MAX_DIFFERING
+            near &= 2 * np.minimum(lengths, len(line)) >= MIN_SIMILARITY * (lengths + len(line))
+            linked = {labels[i]}
+            for j in np.flatnonzero(near):
+                if other_labels[j] not in linked and edit_similarity(line, other_lines[j]) >= MIN_SIMILARITY:
+                    linked.add(other_labels[j])
+                    links.append({"src": ids[i], "dst": other_ids[j]})
+        out.append(links)
+    return pa.array(out, pa.list_(pa.struct([("src", pa.int64()), ("dst", pa.int64())])))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -75,19 +134,22 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         _fingerprints, "array<struct<line int, hash long, blocks array<long>>>")("text")).alias("l"))
         .select("doc_id", "l.*"), "lines")
     place = F.struct("doc_id", "line")
-    firsts = materialize(lines.groupBy("hash").agg(F.min(place).alias("id"), F.min_by("blocks", place).alias("blocks")),
-                         "distinct-lines")
+    firsts = materialize(lines.groupBy(F.col("hash").alias("id")).agg(
+        F.min(place).alias("first"), F.min_by("blocks", place).alias("blocks")), "distinct-lines")
 
     def contents(ids: DataFrame) -> DataFrame:
-        wanted = ids.groupBy("id.doc_id").agg(F.collect_list("id.line").alias("numbers"))
-        each = own.dropDuplicates(["doc_id"]).join(wanted, "doc_id").select(
-            "doc_id", F.split("text", "\n").alias("all"), F.explode("numbers").alias("line"))
-        return each.select(place.alias("id"), normalised(F.col("all")[F.col("line")]).alias("content"))
+        wanted = firsts.join(ids, "id").select("id", "first.doc_id", "first.line", "blocks")
+        texts = own.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+        return texts.join(wanted, ["doc_id", "line"]).select(
+            "id", F.struct("blocks", normalised(F.col("raw")).alias("line")).alias("content")) \
+            .dropDuplicates(["id"])
 
     buckets = firsts.select("id", F.posexplode("blocks").alias("n", "block")) \
         .select(F.xxhash64("n", "block").alias("bucket"), "id")
-    groups = similar_groups(buckets, contents, _similar)
-    keepers = firsts.join(groups, "id", "left").select("hash", F.coalesce("group_id", "id").alias("keeper"))
+    groups = similar_groups(buckets, contents, _similar, F.arrow_udf(_line_links, "array<struct<src long, dst long>>"))
+    earliest = groups.join(firsts, "id").groupBy("group_id").agg(F.min("first").alias("earliest"))
+    keepers = firsts.join(groups.join(earliest, "group_id"), "id", "left").select(
+        F.col("id").alias("hash"), F.coalesce("earliest", "first").alias("keeper"))
     return lines.select("doc_id", "line", "hash").join(keepers, "hash").groupBy("doc_id").agg(
         F.count("*").alias("n_lines"),
         F.array_sort(F.collect_list(F.when(F.col("keeper") != place, F.col("line")))).alias("repeated"))

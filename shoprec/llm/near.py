@@ -26,14 +26,14 @@ def similar_groups(buckets: DataFrame, contents: Callable[[DataFrame], DataFrame
                    links_between: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """(id, group_id) of every record linked to another; ``group_id`` is the smallest id of its group.
 
-    ``buckets`` has (bucket, id) rows.  ``contents`` takes a DataFrame of ids
+    ``buckets`` has distinct (bucket, id) rows.  ``contents`` takes a DataFrame of ids
     and returns (id, content) for them; ``similar`` says whether two contents
     are linked.  ``links_between`` may replace the plain comparison of two
     arrays of (id, label, content) by a faster one; it returns an array of
     (src, dst) with at least one link for every linked record and label.  Null
     buckets and ids take no part.
     """
-    held = buckets.filter(F.col("bucket").isNotNull() & F.col("id").isNotNull()).distinct()
+    held = buckets.filter(F.col("bucket").isNotNull() & F.col("id").isNotNull())
     shared = held.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("members")) \
         .filter("members > 1")
     rows = materialize(held.join(shared, "bucket"), "bucket-rows")

@@ -132,7 +132,7 @@ def shingle_set(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.unique(windows(hashes, width))
 
 
-def text_parts(texts: pa.Array, limit: int = 4 << 20) -> Iterator[pa.Array]:
+def text_parts(texts: pa.Array, limit: int = 2 << 20) -> Iterator[pa.Array]:
     """The array cut into parts of about ``limit`` text bytes (one text at least)."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
