@@ -65,19 +65,14 @@ def shopper_pairs(rows: DataFrame, columns: list[str], user: str = "user_id",
 def expand_multiplicity(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
     """Repeat each row ``count_col`` times, then drop that column.
 
-    Rows whose count exceeds ``chunk`` are first cut into chunks that are
-    spread over the cluster, so no single task emits a huge run of copies.
+    Rows are first cut into chunks of at most ``chunk`` copies that are spread
+    over the cluster, so no single task emits a huge run of copies.
     """
-    cnt = F.col(count_col)
     cols = [c for c in df.columns if c != count_col]
-    small = df.filter(cnt <= chunk).select(
-        *cols, F.explode(F.sequence(F.lit(1), cnt.cast("int"))).alias("_rep")).drop("_rep")
-    big = (df.filter(cnt > chunk)
-           .select(*cols, cnt.alias("_n"),
-                   F.explode(F.sequence(F.lit(0), ((cnt - 1) / chunk).cast("long"))).alias("_c"))
-           .repartition(spread_tasks(df.sparkSession), F.xxhash64(*cols, "_c"))
-           .select(*cols, F.explode(F.sequence(
-               F.lit(1), F.least(F.lit(chunk), F.col("_n") - F.col("_c") * chunk).cast("int")))
-               .alias("_rep"))
-           .drop("_rep"))
-    return small.unionByName(big)
+    left = F.col("_n") - F.col("_c") * chunk
+    return (df.filter(F.col(count_col) > 0)
+            .select(*cols, F.col(count_col).alias("_n"),
+                    F.explode(F.sequence(F.lit(0), F.floor((F.col(count_col) - 1) / chunk).cast("long"))).alias("_c"))
+            .repartition(spread_tasks(df.sparkSession), F.xxhash64(*cols, "_c"))
+            .select(*cols, F.explode(F.sequence(F.lit(1), F.least(F.lit(chunk), left).cast("int"))).alias("_rep"))
+            .drop("_rep"))

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CLOCK_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+
+def clock_text(ts):
+    """A zone-free time as dd/MMM/yyyy:HH:mm:ss, built from its parts so that no session zone shifts it."""
+    two = lambda part: F.lpad(part.cast("string"), 2, "0")
+    month = F.element_at(F.array(*map(F.lit, MONTHS)), F.month(ts))
+    return F.concat(two(F.dayofmonth(ts)), F.lit("/"), month, F.lit("/"), F.lpad(F.year(ts).cast("string"), 4, "0"),
+                    F.lit(":"), two(F.hour(ts)), F.lit(":"), two(F.minute(ts)), F.lit(":"), two(F.second(ts)))
 
 
 def request_text(action, item_id, quantity, category):
@@ -20,7 +28,7 @@ def render_lines(events: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> Dat
     c = F.col
     request = request_text(c("action"), c("item_id"), c("quantity"), c("category"))
     parts = [c("host"), F.lit("-"), F.lit("-"),
-             F.concat(F.lit("["), F.date_format(c("local_ts"), CLOCK_FORMAT)),
+             F.concat(F.lit("["), clock_text(c("local_ts"))),
              F.concat(c("utc_offset"), F.lit("]")),
              c("rating").cast("string"), c("user_id").cast("string"), c("method"), request,
              F.lit("HTTP/1.0"), c("status").cast("string"), c("bytes").cast("string"),

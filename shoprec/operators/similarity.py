@@ -67,7 +67,8 @@ def pair_counts_from_multiplicity(reduced: DataFrame, rows_per_bucket: int = ROW
 def weighted_item_stats(weighted: DataFrame) -> DataFrame:
     """Per product: n rows, m non-NULL weights, exact sums S and Q, and h.
 
-    Weighted ratings carry two decimals, so sums run on integer hundredths.
+    Weighted ratings carry two decimals, so sums run on whole hundredths.
+    Squares are summed as doubles: exact up to 2^53, and without overflow.
     ``h`` is NULL when Q is 0 or NULL (a zero or undefined norm).
     """
     cents = F.round(F.col("weighted_rating") * 100).cast("bigint")
@@ -76,7 +77,7 @@ def weighted_item_stats(weighted: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("n"),
                   F.count(cents).alias("m"),
                   F.sum(cents).alias("s100"),
-                  F.sum(cents * cents).alias("q10000")))
+                  F.sum(cents.cast("double") * cents).alias("q10000")))
     h = F.when(F.col("q10000") > 0,
                F.col("s100").cast("double")
                / F.sqrt(F.col("n").cast("double") * F.col("q10000").cast("double")))
@@ -89,7 +90,15 @@ def score_pairs(counts: DataFrame, stats: DataFrame) -> DataFrame:
     s2 = stats.select(F.col("item_id").alias("item2"), F.col("h").alias("h2"), F.col("m").alias("m2"))
     return (counts.join(s1, "item1").join(s2, "item2")
             .select("item1", "item2", (F.col("h1") * F.col("h2")).alias("score"),
-                    (F.col("pair_rows") * F.col("m1") * F.col("m2")).alias("num_pairs")))
+                    _capped(F.col("pair_rows"), F.col("m1"), F.col("m2")).alias("num_pairs")))
+
+
+def _capped(*counts):
+    """Product of counts as a bigint; one beyond its range is published as the largest bigint."""
+    product = F.lit(1).cast("decimal(38,0)")
+    for c in counts:
+        product = product * c.cast("decimal(20,0)")
+    return F.least(product, F.lit(str((1 << 63) - 1)).cast("decimal(38,0)")).cast("bigint")
 
 
 def score_bound_items(stats: DataFrame, min_score: float) -> DataFrame:
@@ -165,10 +174,10 @@ def textbook_item_cosine(ratings: DataFrame, rows_per_bucket: int = ROWS_PER_BUC
 
     Over co-rating pairs with both ratings present.  Each shopper's ratings
     of a product are reduced to count, sum and sum of squares, since
-    ``sum_{a,b} r_a r_b = s_a s_b`` and ``sum r_a^2 = q_a m_b``; the sums stay
-    exact integers.
+    ``sum_{a,b} r_a r_b = s_a s_b`` and ``sum r_a^2 = q_a m_b``; the sums are
+    whole numbers kept as doubles, exact up to 2^53.
     """
-    r = F.col("rating").cast("bigint")
+    r = F.col("rating").cast("double")
     reduced = (_rated(ratings).filter(F.col("rating").isNotNull())
                .groupBy("user_id", "item_id")
                .agg(F.count(F.lit(1)).alias("m"), F.sum(r).alias("s"), F.sum(r * r).alias("q")))
@@ -199,7 +208,7 @@ def sampled_item_cosine(ratings: DataFrame, max_products_per_shopper: int = 200,
     from pyspark.sql import Window
 
     from shoprec.functions.random import uniform
-    r = F.col("rating").cast("bigint")
+    r = F.col("rating").cast("double")
     reduced = (_rated(ratings).filter(F.col("rating").isNotNull())
                .groupBy("user_id", "item_id")
                .agg(F.count(F.lit(1)).alias("m"), F.sum(r).alias("s"), F.sum(r * r).alias("q")))

@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoprec.operators.render import clock_text
 from shoprec.functions import random as RND
 from shoprec.functions import timeparse as TP
 from shoprec.session import spread_tasks
@@ -261,7 +262,7 @@ def synth_access_events(spark: SparkSession, n: int, shoppers: DataFrame, produc
         F.concat(F.lit("https://shop.example.com/Item?id="), F.col("item_id").cast("string")).alias("referrer"),
         _pick(SERVERS, RND.uniform(seed, "server", rk)).alias("server"), path.alias("path"),
         RND.weighted_choice(RND.uniform(seed, "agent", rk), BROWSERS, BROWSER_WEIGHTS).alias("user_agent"))
-    local_text = F.date_format("local_ts", "dd/MMM/yyyy:HH:mm:ss")
+    local_text = clock_text(F.col("local_ts"))
     ts = TP.access_time(F.concat(F.lit("["), local_text), F.concat(F.col("utc_offset"), F.lit("]")))
     return events.select("host", ts.alias("ts"), "local_ts", "utc_offset", "rating", "user_id", "method",
                          "action", "item_id", "quantity", "category", "status", "bytes", "referrer",

@@ -50,43 +50,26 @@ def _lines_with_day(spark, data_dir):
     return lines.withColumn("_day", file_day(F.col("log_file")))
 
 
-def stage_daily_sums(lines: DataFrame, path: str) -> None:
-    """Exact per-(day, user, item) sums of the day's lines, written partitioned by day.
-
-    One pass over the lines; each day's merge then reads only its own
-    partition (partition pruning), as it would read that day's new files.
-    """
-    parsed = parse_access_lines(lines, keep=("line_id", "_day"))
-    sums, _ = weighted_rating_sums(parsed.withColumnRenamed("_day", "day"), group_extra=("day",))
-    sums.write.mode("overwrite").partitionBy("day").parquet(path)
-
-
 def merge_log_days(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Merge each arrival day's lines into the stored sums, in date order; skip merged days.
+    """Add the sums of arrival days that the store does not hold yet; return the merged sums.
 
-    Every merge writes a full snapshot under ``root/sums/day=...``; a day
-    whose snapshot exists is already merged, so rerunning changes nothing.
-    Lines whose file name carries no date form a first batch of their own.
-    Returns the latest snapshot (user_id, item_id, wsum, rated).
+    The store keeps one small table of exact (user, item) sums per arrival
+    day.  Only lines of new days are parsed, and a run stopped midway writes
+    its days again, so reruns change nothing.  Lines whose file name carries
+    no date count as one day.  Returns (user_id, item_id, wsum, rated).
     """
     store = FolderStore(spark, root)
-    staged = f"{store.root}/daily"
-    if not store.exists("daily"):
-        stage_daily_sums(lines, staged)
-    daily = spark.read.parquet(staged)
-    days = sorted(r[0] for r in daily.select("day").distinct().collect() if r[0] is not None)
-    has_undated = daily.filter(F.col("day").isNull()).limit(1).count() > 0
-    batches = ([("none", F.col("day").isNull())] if has_undated else [])
-    batches += [(d.isoformat(), F.col("day") == F.lit(d)) for d in days]
-    previous = None
-    for label, cond in batches:
-        table = f"sums/day={label}"
-        if not store.exists(table):
-            day_sums = daily.filter(cond).drop("day")
-            merged = day_sums if previous is None else _merge_weighted(store.read(previous), day_sums)
-            store.replace(table, merged)
-        previous = table
-    return store.read(previous)
+    label = F.coalesce(F.date_format("_day", "yyyy-MM-dd"), F.lit("undated"))
+    new = lines.withColumn("_day", label)
+    if store.exists("daily"):
+        new = new.join(store.read("daily").select(F.substring("day", 2, 20).alias("_day")).distinct(), "_day", "left_anti")
+    parsed = parse_access_lines(new, keep=("line_id", "_day"))
+    sums, _ = weighted_rating_sums(parsed.withColumnRenamed("_day", "day"), group_extra=("day",))
+    # Only the partitions of the new days are replaced.  The letter keeps days text when they are read back.
+    (sums.withColumn("day", F.concat(F.lit("d"), "day")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic" if store.exists("daily") else "static")
+     .partitionBy("day").parquet(store.path("daily")))
+    return store.read("daily").groupBy(*KEYS).agg(F.sum("wsum").alias("wsum"), F.sum("rated").alias("rated"))
 
 
 def incremental_weighted_ratings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Jobs write to a store (``FolderStore`` or ``JdbcStore``).  Each write
 replaces the whole table, so rerunning a job on the same input leaves the
-same tables.  The initial load writes the shoppers table last: its presence
-marks a finished load, so a run stopped earlier is redone in full next time.
+same tables.  The initial load notes in a state table that it has begun and,
+after the shoppers table, that it has finished; a load stopped in between is
+redone in full next time, also if an earlier one had finished.
 """
 
 from __future__ import annotations
@@ -21,27 +22,41 @@ from shoprec.sources.store import FolderStore
 from shoprec.sources.tables import read_table
 
 TABLES = ["recommendations", "ratings", "products", "shoppers", "logs"]
-LOAD_MARKER = "shoppers"
+LOAD_STATE = "load_state"
 
 
 def run_refresh(lines: DataFrame, ratings: DataFrame, store, min_score: float = DEFAULT_MIN_SCORE,
                 min_pairs: int = DEFAULT_MIN_PAIRS, k: int = DEFAULT_K) -> DataFrame:
     """Recompute recommendations; replace the recommendations and ratings tables."""
-    logs = parsed_logs_once(parse_access_lines(lines))
+    return _publish(parsed_logs_once(parse_access_lines(lines)), ratings, store, min_score, min_pairs, k)
+
+
+def _publish(logs: DataFrame, ratings: DataFrame, store, min_score: float, min_pairs: int, k: int) -> DataFrame:
     store.replace("recommendations", recommend(logs, ratings, min_score, min_pairs, k))
     store.replace("ratings", ratings.select("user_id", "item_id", "rating", "rated_on"))
     return store.read("recommendations")
 
 
+def _note_load(spark: SparkSession, store, finished: bool) -> None:
+    store.replace(LOAD_STATE, spark.range(1).select(F.lit(finished).alias("finished")))
+
+
+def has_finished_load(store) -> bool:
+    return store.exists("shoppers") and store.exists(LOAD_STATE) and store.read(LOAD_STATE).first()["finished"]
+
+
 def run_load(lines: DataFrame, ratings: DataFrame, products: DataFrame, shoppers: DataFrame, store,
              min_score: float = DEFAULT_MIN_SCORE, min_pairs: int = DEFAULT_MIN_PAIRS,
              k: int = DEFAULT_K) -> list[str]:
     """Initial load: the refresh plus products and parsed logs, then shoppers last."""
-    run_refresh(lines, ratings, store, min_score, min_pairs, k)
-    store.replace("products", products.select("product_id", "name", "price", "category"))
+    spark = lines.sparkSession
+    _note_load(spark, store, False)
     store.replace("logs", parse_access_lines(lines))
+    _publish(store.read("logs"), ratings, store, min_score, min_pairs, k)
+    store.replace("products", products.select("product_id", "name", "price", "category"))
     store.replace("shoppers", shoppers.select("shopper_id", "username", "name", "sex", "address",
                                               "mail", "birthdate"))
+    _note_load(spark, store, True)
     return list(TABLES)
 
 
@@ -62,7 +77,7 @@ def run_load_or_refresh(spark: SparkSession, lines: DataFrame, ratings: DataFram
                         shoppers: DataFrame, store, min_score: float = DEFAULT_MIN_SCORE,
                         min_pairs: int = DEFAULT_MIN_PAIRS, k: int = DEFAULT_K) -> DataFrame:
     """Initial load when the store has no finished load, else the daily refresh."""
-    if store.exists(LOAD_MARKER):
+    if has_finished_load(store):
         run_refresh(lines, ratings, store, min_score, min_pairs, k)
         written = ["recommendations", "ratings"]
     else:

@@ -20,6 +20,8 @@ from shoprec.sources.tables import read_table
 START = _dt.date(2026, 3, 2)
 END = _dt.date(2026, 3, 29)
 SEED = 42
+ROWS = 500  # default size of synthetic catalogues, profiles and logs
+RATINGS = 300_000
 
 
 def _categories(spark, data_dir):
@@ -28,10 +30,6 @@ def _categories(spark, data_dir):
             .filter(F.col("category").isNotNull()).distinct())
 
 
-def _size(spark, data_dir, table, n):
-    return read_table(spark, data_dir, table).count() if n is None else n
-
-
 def assign_weighted(spark: SparkSession, data_dir: str, values: list | None = None,
                     weights: list | None = None, seed: int = SEED) -> DataFrame:
     """Every action-log row plus ``drawn``, a value drawn from a weighted list."""
@@ -56,36 +54,36 @@ def sample_keys(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFra
         .select("line_id", "sampled_shopper")
 
 
-def synth_products(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = SEED) -> DataFrame:
+def synth_products(spark: SparkSession, data_dir: str, n: int = ROWS, seed: int = SEED) -> DataFrame:
     """A synthetic catalogue drawing categories from the given one."""
-    return G.synth_products(spark, _size(spark, data_dir, "products", n), _categories(spark, data_dir), seed)
+    return G.synth_products(spark, n, _categories(spark, data_dir), seed)
 
 
-def synth_shoppers(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = SEED) -> DataFrame:
-    """Synthetic shopper profiles, as many as the given profile table by default."""
-    return G.synth_shoppers(spark, _size(spark, data_dir, "shoppers", n), seed)
+def synth_shoppers(spark: SparkSession, data_dir: str, n: int = ROWS, seed: int = SEED) -> DataFrame:
+    """Synthetic shopper profiles of any size."""
+    return G.synth_shoppers(spark, n, seed)
 
 
-def synth_ratings(spark: SparkSession, data_dir: str, n: int | None = None, start=START, end=END,
+def synth_ratings(spark: SparkSession, data_dir: str, n: int = RATINGS, start=START, end=END,
                   seed: int = SEED) -> DataFrame:
     """A synthetic ratings feed over the given shoppers and products."""
-    return G.synth_ratings(spark, _size(spark, data_dir, "ratings", n),
+    return G.synth_ratings(spark, n,
                            read_table(spark, data_dir, "shoppers"),
                            read_table(spark, data_dir, "products"), start, end, seed)
 
 
-def synth_action_log(spark: SparkSession, data_dir: str, n: int | None = None, start=START, end=END,
+def synth_action_log(spark: SparkSession, data_dir: str, n: int = ROWS, start=START, end=END,
                      seed: int = SEED) -> DataFrame:
     """A synthetic typed action log over the given shoppers and products."""
-    return G.synth_action_log(spark, _size(spark, data_dir, "action_log", n),
+    return G.synth_action_log(spark, n,
                               read_table(spark, data_dir, "shoppers"),
                               read_table(spark, data_dir, "products"), start, end, seed)
 
 
-def synth_access_events(spark: SparkSession, data_dir: str, n: int | None = None, start=START, end=END,
+def synth_access_events(spark: SparkSession, data_dir: str, n: int = ROWS, start=START, end=END,
                         seed: int = SEED) -> DataFrame:
     """Synthetic typed web-access events over the given shoppers and products."""
-    return G.synth_access_events(spark, _size(spark, data_dir, "access_lines", n),
+    return G.synth_access_events(spark, n,
                                  read_table(spark, data_dir, "shoppers"),
                                  read_table(spark, data_dir, "products"), start, end, seed)
 
@@ -102,8 +100,7 @@ def generate_first_run_inputs(spark: SparkSession, data_dir: str, out: str | Non
                               end=END) -> DataFrame:
     """Write synthetic products, shoppers, action log and ratings files; return their row counts."""
     out = (out or scratch_path(spark, "first-run")).rstrip("/")
-    sizes = dict(sizes or {})
-    n = {t: _size(spark, data_dir, t, sizes.get(t)) for t in ("products", "shoppers", "action_log", "ratings")}
+    n = {"products": ROWS, "shoppers": ROWS, "action_log": ROWS, "ratings": RATINGS} | dict(sizes or {})
     files.write_csv(G.synth_products(spark, n["products"], _categories(spark, data_dir), seed),
                     f"{out}/products")
     files.write_shoppers(G.synth_shoppers(spark, n["shoppers"], seed), f"{out}/shoppers")
@@ -126,8 +123,8 @@ def generate_daily_inputs(spark: SparkSession, data_dir: str, out: str | None =
     sizes = dict(sizes or {})
     shoppers = read_table(spark, data_dir, "shoppers")
     products = read_table(spark, data_dir, "products")
-    n_ratings = _size(spark, data_dir, "ratings", sizes.get("ratings"))
-    n_lines = _size(spark, data_dir, "access_lines", sizes.get("access_log"))
+    n_ratings = sizes.get("ratings", RATINGS)
+    n_lines = sizes.get("access_log", ROWS)
     files.write_ratings(G.synth_ratings(spark, n_ratings, shoppers, products, day, day, seed + 1),
                         f"{out}/ratings")
     events = G.synth_access_events(spark, n_lines, shoppers, products, day, day, seed + 1)

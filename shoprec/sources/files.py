@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoprec import schemas
+from shoprec.operators.render import clock_text
 
 
 def read_access_log(spark: SparkSession, path: str) -> DataFrame:
@@ -27,6 +28,10 @@ def write_access_log(lines: DataFrame, path: str) -> None:
     lines.select("value").write.mode("overwrite").text(path)
 
 
+# Stands for a quoted empty field while a file is read; Spark would make it NULL.
+EMPTY = "\x01"
+
+
 def _csv_options(header: bool, sep: str = ",") -> dict:
     return {"header": str(header).lower(), "sep": sep, "quote": '"', "escape": '"',
             "nullValue": "", "emptyValue": '""', "dateFormat": "yyyy-MM-dd",
@@ -42,8 +47,10 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Headed CSV with a fixed schema.  ``multi_line`` keeps quoted line breaks
     inside one value (such files are read whole, not split)."""
-    return (spark.read.schema(schema).options(**_csv_options(True))
+    rows = (spark.read.schema(schema).options(**_csv_options(True)).option("emptyValue", EMPTY)
             .option("multiLine", str(multi_line).lower()).option("mode", "PERMISSIVE").csv(path))
+    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == EMPTY, F.lit("")).otherwise(F.col(c)) for c in texts})
 
 
 def write_ratings(df: DataFrame, path: str) -> None:
@@ -80,7 +87,7 @@ def write_action_log_csv(actions: DataFrame, path: str) -> None:
     out = actions.select(
         F.col("user_id").alias("ID"), F.col("action").alias("Action"),
         F.col("access_path").alias("Access_path"),
-        F.date_format("ts", "dd/MMM/yyyy:HH:mm:ss").alias("timestamp"),
+        clock_text(F.col("ts")).alias("timestamp"),
         F.col("rating").alias("preference"), F.col("item_id").alias("ItemID"))
     write_csv(out, path)
 

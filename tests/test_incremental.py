@@ -2,6 +2,8 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 
 from shoprec.operators import neighbors as N
 from shoprec.operators import similarity as S
@@ -37,3 +39,15 @@ def test_incremental_similarity_equals_full(spark):
     assert a == b
     assert rows_of(top.collect()) == rows_of(N.top_k_neighbors(full, 0.5, 3).collect())
     assert top.count() > 0
+
+
+def test_a_new_day_is_merged_into_the_stored_sums(spark):
+    lines = I._lines_with_day(spark, data_dir("sf0.001"))
+    days = sorted(r[0] for r in lines.select("_day").distinct().collect())
+    root = tempfile.mkdtemp(prefix="inc-", dir="/tmp")
+    for upto in (days[0], days[3], days[3]):
+        seen = lines.filter(F.col("_day") <= F.lit(upto))
+        got = I.merge_log_days(spark, seen, root).select("user_id", "item_id", "rated")
+        fresh = I.merge_log_days(spark, seen, tempfile.mkdtemp(prefix="inc-", dir="/tmp"))
+        assert rows_of(got.collect()) == rows_of(fresh.select("user_id", "item_id", "rated").collect())
+    assert got.agg(F.sum("rated")).first()[0] > 0
