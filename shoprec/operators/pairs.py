@@ -11,7 +11,7 @@ ordinary shopper (one bucket) is not copied at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoprec.session import materialize, spread_tasks
@@ -23,15 +23,16 @@ def bucket_rows(rows: DataFrame, columns: list[str], user: str = "user_id", item
                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Rows with a shopper and product, plus ``_nb``: that shopper's number of pairing buckets.
 
-    Materialised once in the shared checkpoint folder, because both sides of
-    the self-join read it.
+    Materialised once in the shared checkpoint folder, because the count and
+    both sides of the self-join read it.  Rows are counted before the shuffle
+    and only shoppers with several buckets are joined back, so no task has to
+    hold all rows of one shopper.
     """
     keyed = rows.filter(F.col(user).isNotNull() & F.col(item).isNotNull())
-    fanout = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)).over(Window.partitionBy(user))
-                                         / F.lit(rows_per_bucket))).cast("int")
-    staged = keyed.select(F.col(user).alias("_u"), F.col(item).alias("_i"), *columns,
-                          fanout.alias("_nb"))
-    return materialize(staged, "shopper-rows")
+    staged = materialize(keyed.select(F.col(user).alias("_u"), F.col(item).alias("_i"), *columns), "shopper-rows")
+    heavy = materialize(staged.groupBy("_u").agg(F.ceil(F.count("*") / rows_per_bucket).cast("int").alias("_many"))
+                        .filter("_many > 1"), "heavy-shoppers")
+    return staged.join(heavy, "_u", "left").withColumn("_nb", F.coalesce("_many", F.lit(1))).drop("_many")
 
 
 def shopper_pairs(rows: DataFrame, columns: list[str], user: str = "user_id",
@@ -45,15 +46,17 @@ def shopper_pairs(rows: DataFrame, columns: list[str], user: str = "user_id",
     staged = bucket_rows(rows, columns, user, item, rows_per_bucket)
     left = staged.select("_u", "_i", *[F.col(c).alias(f"{c}_a") for c in columns],
                          F.pmod(F.xxhash64("_i"), F.col("_nb")).cast("int").alias("_s"))
-    # Spread (shopper, bucket) over tasks explicitly.  Pair output is far larger
-    # than its input, so neither a broadcast of the small right side (which
-    # would keep a shopper's rows in the task that read them) nor AQE's
+    # Spread (shopper, bucket) over tasks explicitly, on both sides.  Pair output
+    # is far larger than its input, so neither a broadcast of one side (which
+    # keeps the other side's rows in the tasks that read them) nor AQE's
     # coalescing of small input partitions may put one shopper's buckets back
     # into one task; a repartition with an explicit count is never coalesced.
-    left = left.repartition(spread_tasks(rows.sparkSession), "_u", "_s")
+    tasks = spread_tasks(rows.sparkSession)
+    left = left.repartition(tasks, "_u", "_s")
     right = staged.select(F.col("_u").alias("_u2"), F.col("_i").alias("_j"),
                           *[F.col(c).alias(f"{c}_b") for c in columns],
-                          F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_s2"))
+                          F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_s2")) \
+        .repartition(tasks, "_u2", "_s2")
     joined = left.join(right, (F.col("_u") == F.col("_u2")) & (F.col("_s") == F.col("_s2"))
                        & (F.col("_i") < F.col("_j")), "inner")
     return joined.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprec.functions import timeparse as TP
@@ -77,12 +77,13 @@ def heavy_hitter_items(spark: SparkSession, data_dir: str, min_share: float = 0.
     """Products with at least ``min_share`` of item-bearing access lines.
 
     Counts are exact (a partial-then-final aggregate, so the hot product
-    is combined map-side); the share of each product needs the grand total,
-    taken over the aggregated per-product rows only.
+    is combined map-side) and written once; their sum is the grand total that
+    each share is taken of.
     """
     logs = parse_access_lines(read_table(spark, data_dir, "access_lines")).filter(F.col("item_id").isNotNull())
-    counts = logs.groupBy("item_id").agg(F.count(F.lit(1)).alias("lines_est"))
-    with_share = counts.withColumn("share_est", F.col("lines_est") / F.sum("lines_est").over(Window.partitionBy()))
+    counts = materialize(logs.groupBy("item_id").agg(F.count(F.lit(1)).alias("lines_est")), "item-lines")
+    total = counts.agg(F.sum("lines_est")).first()[0] or 1  # no lines: no rows either
+    with_share = counts.withColumn("share_est", F.col("lines_est") / F.lit(total))
     return with_share.filter(F.col("share_est") >= min_share).select("item_id", "lines_est", "share_est")
 
 
