@@ -53,8 +53,8 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
                            for x in (lang_n[0], min(1.0, wanted / lang_n[1]))])
     order = F.xxhash64(F.col("key"), F.lit("dictionary"))
     drawn = (rows.filter(F.pmod(order, F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20))
-             .select("lang", order.alias("order"), F.lower(F.substring("text", 1, PIECE)).alias("piece"))
-             .orderBy("lang", "order", "piece").collect())
+             .select("lang", order.alias("order"), F.lower(F.substring("text", 1, PIECE)).alias("piece")).collect())
+    drawn.sort(key=lambda r: (r["order"], r["piece"]))
     content = {}
     for name in sorted(counts, key=lambda k: (-counts[k], k)):
         joined = "\n".join(r["piece"] for r in drawn if r["lang"] == name).encode()
