@@ -155,6 +155,15 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.array_sort(F.collect_list(F.when(F.col("keeper") != place, F.col("line")))).alias("repeated"))
 
 
+def _without(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+    out = []
+    for text, gone in zip(texts, numbers, strict=True):
+        gone = set(gone.as_py() or ())
+        value = text.as_py()
+        out.append(value if value is None else "\n".join(x for i, x in enumerate(value.split("\n")) if i not in gone))
+    return pa.array(out, pa.string())
+
+
 def without_lines(text: Column, numbers: Column) -> Column:
-    """The text without the lines of the given numbers."""
-    return F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(numbers, i)), "\n")
+    """The text without the lines of the given numbers (null text: null; null numbers: the whole text)."""
+    return F.arrow_udf(_without, "string")(text, numbers)

@@ -89,6 +89,12 @@ def test_repeated_lines_keep_the_first(spark):
     assert {k: (v.n_lines, v.repeated) for k, v in got.items()} == {0: (2, []), 1: (1, [1]), 2: (2, [0])}
 
 
+def test_lines_are_cut_out_by_number(spark):
+    rows = spark.createDataFrame([("a\n\nb\nc", [0, 2]), ("a\nb", None), (None, [0]), ("a", [0])], "t string, n array<int>")
+    got = [r.x for r in rows.select(lines.without_lines(F.col("t"), F.col("n")).alias("x")).collect()]
+    assert got == ["\nc", "a\nb", None, ""]
+
+
 def test_fuzzy_passages_are_found(spark):
     shared = text(80, 6)
     texts = [f"{text(50, 7)} {shared}", f"{shared} {text(30, 8)}", f"{text(9, 9)} {changed(shared, 80, 40)}", text(200, 10), None, "x"]
