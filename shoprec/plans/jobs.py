@@ -18,17 +18,25 @@ from shoprec.operators.parsing import parse_access_lines
 from shoprec.plans.recommend import (DEFAULT_K, DEFAULT_MIN_PAIRS, DEFAULT_MIN_SCORE, parsed_logs_once,
                                      recommend)
 from shoprec.session import scratch_path
-from shoprec.sources.store import FolderStore
+from shoprec.sources import files
+from shoprec.sources.store import FolderStore, path_exists
 from shoprec.sources.tables import read_table
 
 TABLES = ["recommendations", "ratings", "products", "shoppers", "logs"]
 LOAD_STATE = "load_state"
 
 
+def _logs(lines: DataFrame) -> DataFrame:
+    """Parsed log rows from access-log lines (with or without ``line_id``); typed action rows pass as they are."""
+    if "value" not in lines.columns:
+        return lines.select("user_id", "action", "rating", "item_id")
+    return parse_access_lines(lines, keep=tuple(c for c in ("line_id",) if c in lines.columns))
+
+
 def run_refresh(lines: DataFrame, ratings: DataFrame, store, min_score: float = DEFAULT_MIN_SCORE,
                 min_pairs: int = DEFAULT_MIN_PAIRS, k: int = DEFAULT_K) -> DataFrame:
     """Recompute recommendations; replace the recommendations and ratings tables."""
-    return _publish(parsed_logs_once(parse_access_lines(lines)), ratings, store, min_score, min_pairs, k)
+    return _publish(parsed_logs_once(_logs(lines)), ratings, store, min_score, min_pairs, k)
 
 
 def _publish(logs: DataFrame, ratings: DataFrame, store, min_score: float, min_pairs: int, k: int) -> DataFrame:
@@ -51,7 +59,7 @@ def run_load(lines: DataFrame, ratings: DataFrame, products: DataFrame, shoppers
     """Initial load: the refresh plus products and parsed logs, then shoppers last."""
     spark = lines.sparkSession
     _note_load(spark, store, False)
-    store.replace("logs", parse_access_lines(lines))
+    store.replace("logs", _logs(lines))
     _publish(store.read("logs"), ratings, store, min_score, min_pairs, k)
     store.replace("products", products.select("product_id", "name", "price", "category"))
     store.replace("shoppers", shoppers.select("shopper_id", "username", "name", "sex", "address",
@@ -85,6 +93,34 @@ def run_load_or_refresh(spark: SparkSession, lines: DataFrame, ratings: DataFram
     return table_counts(spark, store, written)
 
 
+def read_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(log rows, ratings) from the files of one delivery.
+
+    ``folder`` holds ``ratings`` (tab-separated) and either ``access_log``
+    (text lines) or, as in a first delivery, ``action_log`` (CSV).
+    """
+    root = folder.rstrip("/")
+    if path_exists(spark, f"{root}/access_log"):
+        return files.read_access_log(spark, f"{root}/access_log"), files.read_ratings(spark, f"{root}/ratings")
+    return files.read_action_log_csv(spark, f"{root}/action_log"), files.read_ratings(spark, f"{root}/ratings")
+
+
+def load_then_refresh(spark: SparkSession, first: str, daily: str, store, min_score: float = DEFAULT_MIN_SCORE,
+                      min_pairs: int = DEFAULT_MIN_PAIRS, k: int = DEFAULT_K) -> DataFrame:
+    """Initial load from the files in ``first``, then a refresh from those in ``daily``.
+
+    ``first`` also holds ``products`` and ``shoppers`` (CSV).  Returns
+    (table_name, row_count, times_written) for each table of the store.
+    """
+    root = first.rstrip("/")
+    loaded = run_load(*read_feeds(spark, first), files.read_products(spark, f"{root}/products"),
+                      files.read_shoppers(spark, f"{root}/shoppers"), store, min_score, min_pairs, k)
+    run_refresh(*read_feeds(spark, daily), store, min_score, min_pairs, k)
+    again = F.col("table_name").isin("recommendations", "ratings")
+    return table_counts(spark, store, loaded).select(
+        "table_name", "row_count", F.when(again, F.lit(2)).otherwise(F.lit(1)).alias("times_written"))
+
+
 # ---------------------------------------------------------------- queries
 
 def _inputs(spark, data_dir):

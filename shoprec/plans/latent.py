@@ -8,6 +8,8 @@ shopper's top ten products exclude everything the shopper was trained on.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,13 +17,11 @@ from shoprec.functions import random as RND
 from shoprec.operators.parsing import parse_access_lines
 from shoprec.operators.preferences import weighted_ratings
 from shoprec.operators.synth import dense_index
-from shoprec.session import checkpoint_root, materialize
+from shoprec.session import checkpoint_root, materialize, spread_tasks
 from shoprec.sources.tables import read_table
 
 TOP_N = 10
 MIN_PRODUCTS_FOR_HOLDOUT = 5
-# Shoppers with more trained products than this get their candidates in a second pass.
-CANDIDATE_DEPTH = 200
 
 
 def implicit_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +50,12 @@ def _indexed(prefs: DataFrame):
 
 def train_als(train: DataFrame, rank: int = 20, reg: float = 1.0, alpha: float = 2.0,
               iterations: int = 10, seed: int = 42):
-    """Fit implicit ALS on (user_id, item_id, weighted_rating); returns (model, users, items)."""
+    """Fit implicit ALS on (user_id, item_id, weighted_rating); returns (model, users, items).
+
+    The rows are read several times, so pass a written table.
+    """
     from pyspark.ml.recommendation import ALS
     checkpoint_root(train.sparkSession)
-    # ALS reads its input several times while building its blocks; write the
-    # indexed training rows once so the log parsing upstream is not repeated.
-    train = materialize(train.select("user_id", "item_id", "weighted_rating"), "als-train")
     users, items = _indexed(train)
     users, items = materialize(users, "als-users"), materialize(items, "als-items")
     data = train.join(users, "user_id").join(items, "item_id").select("u", "i", "weighted_rating")
@@ -65,98 +65,75 @@ def train_als(train: DataFrame, rank: int = 20, reg: float = 1.0, alpha: float =
     return als.fit(data), users, items
 
 
-def _exploded(recs: DataFrame) -> DataFrame:
-    return recs.select("u", F.posexplode("recommendations").alias("_p", "r")).select(
-        "u", F.col("r.i").alias("i"), F.col("r.rating").cast("double").alias("score"))
-
-
-# Item factors are broadcast to the scoring tasks only up to this many products
-# (about 160 MB at rank 20); larger catalogues use MLlib's blocked scoring.
-MAX_BROADCAST_ITEMS = 1_000_000
-# Shoppers scored together in one matrix product inside a task.
-SCORING_BATCH = 512
-
-
-def _top_unseen_scorer(item_ids, item_matrix, n: int):
-    """A mapInPandas function: exact top-n unseen products for each shopper in a batch."""
-    import numpy as np
-    import pandas as pd
-
-    def score(batches):
-        ids, mat = item_ids.value, item_matrix.value
-        for pdf in batches:
-            for start in range(0, len(pdf), SCORING_BATCH):
-                part = pdf.iloc[start:start + SCORING_BATCH]
-                users = np.stack(part["features"].to_numpy()).astype(np.float64)
-                scores = users @ mat.T
-                for row, seen in enumerate(part["seen"].to_numpy()):
-                    if seen is not None and len(seen):
-                        scores[row, np.searchsorted(ids, np.asarray(seen, dtype=np.int64))] = -np.inf
-                k = min(n, scores.shape[1])
-                out_u, out_r, out_i, out_s = [], [], [], []
-                for row, u in enumerate(part["u"].to_numpy()):
-                    cand = np.argpartition(-scores[row], k - 1)[:k] if k < scores.shape[1] else np.arange(k)
-                    cand = cand[np.isfinite(scores[row, cand])]
-                    order = np.lexsort((ids[cand], -scores[row, cand]))
-                    for rank, c in enumerate(cand[order], start=1):
-                        out_u.append(int(u)); out_r.append(rank)
-                        out_i.append(int(ids[c])); out_s.append(float(scores[row, c]))
-                yield pd.DataFrame({"u": pd.array(out_u, dtype="int32"), "rank": pd.array(out_r, dtype="int32"),
-                                    "i": pd.array(out_i, dtype="int32"), "score": out_s})
-    return score
+# Shoppers and products are scored in blocks of these sizes; a task holds one block of each at a time.
+SHOPPER_BLOCK = 512
+PRODUCT_BLOCK = 4096
+
+
+def _best_of_block(n: int):
+    """Arrow UDF: the ``n`` best unseen products of one block for each shopper of another, ties by product id."""
+    def best(shoppers: pa.Array, products: pa.Array, seen: pa.Array) -> pa.Array:
+        out = []
+        for row in range(len(shoppers)):
+            (users, left), (items, right) = _factors(shoppers[row].values), _factors(products[row].values)
+            scores = left @ right.T
+            if seen[row].is_valid:
+                pairs = seen[row].values
+                scores[np.searchsorted(users, pairs.field("user_id").to_numpy()),
+                       np.searchsorted(items, pairs.field("item_id").to_numpy())] = -np.inf
+            floor = np.partition(scores, -n, axis=1)[:, -n, None] if n < len(items) else -np.inf
+            who, what = np.nonzero((scores >= floor) & np.isfinite(scores))
+            order = np.lexsort((what, -scores[who, what], who))
+            who, what = who[order], what[order]
+            top = np.arange(len(who)) - np.searchsorted(who, who) < n
+            who, what = who[top], what[top]
+            out.append([{"user_id": u, "item_id": i, "score": s} for u, i, s in zip(
+                users[who].tolist(), items[what].tolist(), scores[who, what].tolist(), strict=True)])
+        return pa.array(out, pa.list_(pa.struct([("user_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64())])))
+
+    return F.arrow_udf(best, "array<struct<user_id long, item_id long, score double>>")
+
+
+def _factors(block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted ids and the factor matrix of an array of (id, features)."""
+    ids = block.field("id").to_numpy()
+    return ids, block.field("features").flatten().to_numpy().reshape(len(ids), -1).astype(np.float64)
 
 
 def recommend_unseen(model, train: DataFrame, users: DataFrame, items: DataFrame,
                      n: int = TOP_N) -> DataFrame:
-    """Top n products per trained shopper among products not in its training rows.
+    """Top n products per trained shopper among products not in its training rows, ties by product id.
 
-    Shopper factors are scored in batches against the item factors, which
-    are broadcast after checking their row count (the catalogue, unlike the
-    shopper base, does not grow with the data); each shopper's training
-    products are excluded exactly.  Catalogues above the limit fall back to
-    MLlib's blocked scoring.
+    Every block of shoppers meets every block of products, each keeps its n
+    best, and the best of all blocks remain.  No task holds the catalogue.
     """
-    import numpy as np
     spark = train.sparkSession
-    factors = model.itemFactors
-    if factors.count() > MAX_BROADCAST_ITEMS:
-        return recommend_unseen_blocked(model, train, users, items, n)
-    rows = factors.orderBy("id").collect()
-    sc = spark.sparkContext
-    item_ids = sc.broadcast(np.array([r.id for r in rows], dtype=np.int64))
-    item_matrix = sc.broadcast(np.array([r.features for r in rows], dtype=np.float64))
-    seen = (train.join(users, "user_id").join(items, "item_id")
-            .groupBy("u").agg(F.collect_list("i").alias("seen")))
-    user_factors = model.userFactors.select(F.col("id").alias("u"), "features").join(seen, "u", "left")
-    ranked = user_factors.mapInPandas(_top_unseen_scorer(item_ids, item_matrix, n),
-                                      "u int, rank int, i int, score double")
-    return (ranked.join(users, "u").join(items, "i")
+    users = users.select("user_id", "u", F.floor(F.col("u") / SHOPPER_BLOCK).cast("int").alias("shoppers_at"))
+    items = items.select("item_id", "i", F.floor(F.col("i") / PRODUCT_BLOCK).cast("int").alias("products_at"))
+
+    def blocks(factors: DataFrame, ids: DataFrame, key: str, index: str, name: str) -> DataFrame:
+        return (factors.join(ids, F.col("id") == F.col(index)).groupBy(f"{name}_at")
+                .agg(F.array_sort(F.collect_list(F.struct(F.col(key).alias("id"), "features"))).alias(name)))
+
+    last = items.agg(F.max("products_at")).first()[0]
+    seen = (train.join(users, "user_id").join(items, "item_id").groupBy("shoppers_at", "products_at")
+            .agg(F.collect_list(F.struct("user_id", "item_id")).alias("seen")))
+    pairs = (blocks(model.userFactors, users, "user_id", "u", "shoppers")
+             .withColumn("products_at", F.explode(F.sequence(F.lit(0), F.lit(last))))
+             .join(seen, ["shoppers_at", "products_at"], "left")
+             .repartition(spread_tasks(spark), "shoppers_at", "products_at")
+             .join(blocks(model.itemFactors, items, "item_id", "i", "products"), "products_at"))
+    best = pairs.select(F.explode(_best_of_block(n)("shoppers", "products", "seen")).alias("b")).select("b.*")
+    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "item_id")
+    return (best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
             .select("user_id", "rank", "item_id", "score"))
 
 
-def recommend_unseen_blocked(model, train: DataFrame, users: DataFrame, items: DataFrame,
-                             n: int = TOP_N) -> DataFrame:
-    """Top n unseen products with MLlib's blocked all-pairs scoring, for very large catalogues."""
-    seen = train.join(users, "user_id").join(items, "item_id").select("u", "i")
-    per_user = seen.groupBy("u").agg(F.count(F.lit(1)).alias("_seen"))
-    light = _exploded(model.recommendForAllUsers(n + CANDIDATE_DEPTH))
-    heavy_users = per_user.filter(F.col("_seen") > CANDIDATE_DEPTH)
-    max_seen = heavy_users.agg(F.max("_seen")).first()[0]
-    candidates = light.join(per_user.filter(F.col("_seen") <= CANDIDATE_DEPTH).select("u"), "u", "left_semi")
-    if max_seen:
-        heavy = _exploded(model.recommendForUserSubset(heavy_users.select("u"), n + int(max_seen)))
-        candidates = candidates.unionByName(heavy)
-    unseen = candidates.join(seen, ["u", "i"], "left_anti")
-    ranked = unseen.withColumn("rank", F.row_number().over(
-        Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("i").asc()))).filter(F.col("rank") <= n)
-    return (ranked.join(users, "u").join(items, "i")
-            .select("user_id", F.col("rank").cast("int").alias("rank"), "item_id", "score"))
-
-
 def als_recommendations(spark: SparkSession, data_dir: str, seed: int = 42, rank: int = 20,
                         reg: float = 1.0, alpha: float = 2.0, iterations: int = 10) -> DataFrame:
     """Each trained shopper's top ten unseen products (one product per shopper held out)."""
     train, _ = split_holdout(implicit_preferences(spark, data_dir), seed)
+    train = materialize(train.select("user_id", "item_id", "weighted_rating"), "als-train")
     model, users, items = train_als(train, rank, reg, alpha, iterations, seed)
     return recommend_unseen(model, train, users, items)
 
@@ -164,7 +141,7 @@ def als_recommendations(spark: SparkSession, data_dir: str, seed: int = 42, rank
 def als_item_factors(spark: SparkSession, data_dir: str, seed: int = 42, rank: int = 20,
                      reg: float = 1.0, alpha: float = 2.0, iterations: int = 10) -> DataFrame:
     """Latent factor vector per product, learned from all implicit preferences."""
-    prefs = implicit_preferences(spark, data_dir)
+    prefs = materialize(implicit_preferences(spark, data_dir), "als-train")
     model, _, items = train_als(prefs, rank, reg, alpha, iterations, seed)
     return model.itemFactors.join(items, model.itemFactors["id"] == items["i"]).select(
         "item_id", F.col("features").alias("factors"))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from shoprec.operators import neighbors as N
 from shoprec.operators import similarity as S
 from shoprec.operators.parsing import parse_access_lines
+from shoprec.operators.preferences import finish_weighted_rating, weighted_rating_sums
 from shoprec.operators.preferences import weighted_ratings as _weighted_ratings
+from shoprec.operators.reports import file_day
 from shoprec.plans import sql_common as Q
 from shoprec.session import materialize
 from shoprec.sources.tables import read_table
@@ -83,6 +85,14 @@ def weighted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _weighted_ratings(access_logs(spark, data_dir))
 
 
+def weighted_ratings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Action-weighted preference per arrival day, shopper and product; the days add up to the whole."""
+    lines = read_table(spark, data_dir, "access_lines").withColumn("arrival_day", file_day(F.col("log_file")))
+    sums, scale = weighted_rating_sums(parse_access_lines(lines, keep=("arrival_day",)), group_extra=("arrival_day",))
+    return sums.select("arrival_day", "user_id", "item_id",
+                       finish_weighted_rating(F.col("wsum"), scale).alias("weighted_rating"))
+
+
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Action-weighted cosine per co-rated product pair, with its pair count."""
     return S.item_similarity(read_table(spark, data_dir, "ratings"),
@@ -215,3 +225,9 @@ SELECT l.action, count(*) AS log_rows, count(t.item_id) AS served,
        count(t.item_id) / count(*) AS served_share
 FROM l LEFT JOIN t ON l.item_id = t.item_id GROUP BY l.action
 """
+
+WEIGHTED_RATINGS_BY_DAY_SQL = f"""
+SELECT TRY_CAST(NULLIF(regexp_extract(log_file, 'access-([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\\.log', 1), '') AS DATE) AS arrival_day,
+       user_id, item_id, CAST(round(sum(rating * {Q.WEIGHT_TENTHS_SQL}) / 10.0, 2) AS DOUBLE) AS weighted_rating
+FROM ({Q.PARSED_LOGS_SQL}) JOIN access_lines USING (line_id) GROUP BY 1, 2, 3
+"""

@@ -15,6 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def path_exists(spark: SparkSession, name: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+
+
 class FolderStore:
     """Tables as Parquet folders under ``root``."""
 
@@ -32,11 +38,7 @@ class FolderStore:
         return self.spark.read.parquet(self.path(table))
 
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = path.getFileSystem(conf)
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(table) + "/_SUCCESS")))
+        return path_exists(self.spark, self.path(table) + "/_SUCCESS")
 
 
 class JdbcStore:

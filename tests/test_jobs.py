@@ -5,8 +5,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shoprec.plans import ingest, jobs
+from shoprec.plans import ingest, jobs, synth
 from shoprec.plans.recommend import recommend_for_log_rows
+from shoprec.sources import files
 from shoprec.sources.store import FolderStore
 from shoprec.sources.tables import read_table
 
@@ -47,6 +48,36 @@ def test_interrupted_load_is_redone(spark):
     assert result["shoppers"][1] == read_table(spark, d, "shoppers").count()
 
 
+def test_jobs_run_from_generated_files(spark):
+    d = data_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="shop-files-", dir="/tmp")
+    sizes = {"products": 30, "shoppers": 40, "action_log": 300, "ratings": 2000, "access_log": 200}
+    synth.generate_first_run_inputs(spark, d, f"{folder}/first", sizes)
+    synth.generate_daily_inputs(spark, d, f"{folder}/daily", sizes | {"ratings": 1500})
+    store = new_store(spark)
+    got = {r.table_name: (r.row_count, r.times_written) for r in jobs.load_then_refresh(
+        spark, f"{folder}/first", f"{folder}/daily", store, min_score=0.1, min_pairs=1).collect()}
+    assert got.pop("recommendations")[1] == 2
+    assert got == {"ratings": (1500, 2), "products": (30, 1), "shoppers": (40, 1), "logs": (300, 1)}
+    assert jobs.has_finished_load(store)
+
+
+def test_jobs_give_the_same_from_files_and_tables(spark):
+    d = data_dir("odd")
+    folder = tempfile.mkdtemp(prefix="shop-files-", dir="/tmp")
+    lines, ratings, products, shoppers = jobs._inputs(spark, d)
+    files.write_access_log(lines, f"{folder}/access_log")
+    files.write_ratings(ratings, f"{folder}/ratings")
+    files.write_csv(products, f"{folder}/products")
+    files.write_shoppers(shoppers, f"{folder}/shoppers")
+    from_files, from_tables = new_store(spark), new_store(spark)
+    jobs.load_then_refresh(spark, folder, folder, from_files, min_score=0.5, min_pairs=3)
+    jobs.run_load(lines, ratings, products, shoppers, from_tables, min_score=0.5, min_pairs=3)
+    for name in jobs.TABLES:
+        want = from_tables.read(name).drop("line_id")
+        assert rows_of(from_files.read(name).select(*want.columns).collect()) == rows_of(want.collect()), name
+
+
 def test_daily_refresh_replaces_not_appends(spark):
     d = data_dir("sf0.001")
     store = new_store(spark)
