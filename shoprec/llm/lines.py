@@ -1,9 +1,10 @@
-"""Fuzzy line deduplication by SimHash.
+"""Fuzzy line deduplication by shared runs of words.
 
-Every line gets a 256-bit SimHash of its normalised words.  Lines whose
-signatures differ in at most seven bits share one of eight blocks of 32 bits
-(pigeonhole); candidates are confirmed by edit similarity, and each connected
-group keeps its first occurrence.
+Similar lines leave runs of words untouched: one changed word in ten leaves
+four in a row or more.  Each line is filed under the smallest hashes of its
+four-word runs (a short line under itself without any one word); lines filed
+together are confirmed by edit similarity, and each connected group keeps its
+first occurrence.
 """
 
 from __future__ import annotations
@@ -15,52 +16,51 @@ from pyspark.sql import functions as F
 
 from shoprec.llm.align import edit_similarity
 from shoprec.llm.near import similar_groups
-from shoprec.llm.words import ALNUM_WORDS, hash_words, mix, struct_array, text_udf
+from shoprec.llm.words import ALNUM_WORDS, hash_words, mix, struct_array, text_udf, windows
 from shoprec.session import materialize
 
 MIN_SIMILARITY = 0.9
-_SALTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], dtype=np.uint64)
-BLOCKS = 2 * len(_SALTS)
-MAX_DIFFERING = 64  # bits: a quarter of the signature
-
-
-# Each byte value with its bits spread over the eight bytes of a word, to count eight bits in one addition.
-_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
-_LANE = 255  # additions that a byte can count
-
-
-def _repeats(hashes: np.ndarray, line: np.ndarray) -> np.ndarray:
-    """How often each word has occurred before in its line."""
-    order = np.lexsort((hashes, line))
-    same = (np.diff(hashes[order]) == 0) & (np.diff(line[order]) == 0)
-    place = np.arange(len(order))
-    first = np.maximum.accumulate(np.where(np.append(False, same), 0, place))
-    out = np.empty(len(order), np.uint64)
-    out[order] = place - first
-    return out
-
-
-def simhash(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """(lines, 4) 64-bit words: each bit is the majority of that bit over a line's word hashes.
-
-    A word's repetitions hash differently, or the most common words would
-    outvote all others and make unrelated lines alike.
-    """
-    lengths = np.diff(np.append(starts, len(hashes)))
-    hashes = hashes + _repeats(hashes, np.repeat(np.arange(len(starts)), lengths)) * _SALTS[1]
-    pieces = -(-lengths // _LANE)
-    line_at = np.cumsum(pieces) - pieces
-    piece_at = np.repeat(starts, pieces) + _LANE * (np.arange(pieces.sum()) - np.repeat(line_at, pieces))
-    salted = mix(hashes[:, None] ^ _SALTS).view(np.uint8)
-    counted = np.stack([np.add.reduceat(_SPREAD[salted[:, i]], piece_at) for i in range(salted.shape[1])], axis=1)
-    ones = counted.view(np.uint8).astype(np.int32)
-    if len(piece_at) > len(starts):
-        ones = np.add.reduceat(ones, line_at, axis=0)
-    return np.packbits(2 * ones > lengths[:, None], axis=1).view(np.uint64)
+RUN = 4  # words
+KEPT = 8  # runs that a line is filed under
+SHORT = 8  # words up to which a line is filed without each of its words: a change in its middle can leave no run
+_PLACE = np.uint64(0x9E3779B97F4A7C15)
+_LETTERS = 64
+_PAIRS = 512
+
+
+def _sequences(words: np.ndarray) -> np.ndarray:
+    """Hash of each row of word hashes."""
+    return mix(mix(words + np.arange(words.shape[1], dtype=np.uint64) * _PLACE).sum(axis=1, dtype=np.uint64))
+
+
+def line_keys(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(line, key) pairs, sorted and distinct; line i has the word hashes ``first[i]`` to ``first[i + 1]``."""
+    lengths = np.diff(first)
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    runs = windows(hashes, RUN)
+    inside = np.flatnonzero((owner[:len(runs)] == owner[len(owner) - len(runs):]) & (lengths[owner[:len(runs)]] >= SHORT))
+    line, key = _distinct(owner[inside], runs[inside])
+    place = np.arange(len(line))
+    smallest = place - np.searchsorted(line, line) < KEPT
+    lines, keys = [line[smallest]], [key[smallest]]
+    for n in range(1, SHORT + 1):
+        rows = np.flatnonzero(lengths == n)
+        words = hashes[first[rows][:, None] + np.arange(n)]
+        variants = [words, *(np.delete(words, i, axis=1) for i in range(n) if n > 1)]
+        lines += [rows] * len(variants)
+        keys += map(_sequences, variants)
+    return _distinct(np.concatenate(lines), np.concatenate(keys))
+
+
+def _distinct(line: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((key, line))
+    line, key = line[order], key[order]
+    new = np.append(True, (np.diff(line) != 0) | (key[1:] != key[:-1]))[:len(line)]
+    return line[new], key[new]
 
 
 def _fingerprints(texts: pa.Array) -> pa.Array:
-    """Per text, (line number from 0, hash, blocks) of each line that has a word."""
+    """Per text, (line number from 0, hash, keys) of each line that has a word."""
     split = [(t or "").split("\n") for t in texts.to_pylist()]
     flat = pa.array([line for lines in split for line in lines], pa.large_string())
     counts = np.array([len(lines) for lines in split], np.int64)
@@ -70,10 +70,11 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
     starts = words.first[:-1][worded]
     number = np.arange(len(flat)) - np.repeat(np.cumsum(counts) - counts, counts)
     place = np.arange(len(words.hashes)) - np.repeat(starts, lengths[worded])
-    blocks = simhash(words.hashes, starts).view(np.uint32).astype(np.int64) if len(worded) else np.zeros((0, BLOCKS), np.int64)
-    whole = mix(np.add.reduceat(mix(words.hashes + place.astype(np.uint64) * _SALTS[0]), starts)) if len(worded) else np.zeros(0, np.uint64)
+    whole = mix(np.add.reduceat(mix(words.hashes + place.astype(np.uint64) * _PLACE), starts)) if len(worded) else np.zeros(0, np.uint64)
+    line, keys = line_keys(words.hashes, np.append(starts, len(words.hashes)))
+    key_ends = np.searchsorted(line, np.arange(len(worded) + 1)).astype(np.int32)
     each = struct_array(line=pa.array(number[worded], pa.int32()), hash=pa.array(whole.view(np.int64)),
-                        blocks=pa.FixedSizeListArray.from_arrays(pa.array(blocks.ravel()), BLOCKS).cast(pa.list_(pa.int64())))
+                        keys=pa.ListArray.from_arrays(pa.array(key_ends), pa.array(keys.view(np.int64))))
     owner = np.repeat(np.arange(len(split)), counts)[worded]
     ends = np.searchsorted(owner, np.arange(len(split) + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), each)
@@ -84,36 +85,55 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
 
 
+def _letter_counts(lines: list[str]) -> np.ndarray:
+    """How often each letter, then each pair of neighbours, occurs in each line (several may share a count)."""
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+    owner = np.repeat(np.arange(len(lines)), [len(x) for x in lines])
+    same = owner[1:] == owner[:-1]
+    pairs = (codes[:-1] * np.uint32(37) + codes[1:])[same] % _PAIRS
+    count = lambda line, value, n: np.bincount(line * n + value, minlength=len(lines) * n).reshape(-1, n)
+    both = np.hstack([count(owner, codes % _LETTERS, _LETTERS), count(owner[1:][same], pairs, _PAIRS)])
+    return np.minimum(both, 1 << 14).astype(np.int16)
+
+
+def _may_be_similar(a: np.ndarray, b: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """False where the counts differ by more than edits of similar lines can cause: a letter each, and three pairs."""
+    apart, edits = np.abs(a - b), (1 - MIN_SIMILARITY) * letters + 1e-6
+    return ((apart[..., :_LETTERS].sum(axis=-1, dtype=np.int32) <= edits)
+            & (apart[..., _LETTERS:].sum(axis=-1, dtype=np.int32) <= 3 * edits))
+
+
 def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
-    return pa.array([edit_similarity(x, y) >= MIN_SIMILARITY for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)])
+    out = []
+    for at in range(0, len(a), 500):
+        x, y = a.slice(at, 500).to_pylist(), b.slice(at, 500).to_pylist()
+        letters = np.array([len(v) + len(w) for v, w in zip(x, y, strict=True)])
+        near = _may_be_similar(_letter_counts(x), _letter_counts(y), letters)
+        out += [bool(n) and edit_similarity(v, w) >= MIN_SIMILARITY for n, v, w in zip(near, x, y, strict=True)]
+    return pa.array(out, pa.bool_())
 
 
 def _similar(a: Column, b: Column) -> Column:
-    """Edit similarity of two (blocks, line); lengths or signatures far apart already show that it is too low."""
-    differing = sum((F.bit_count(a["blocks"][i].bitwiseXOR(b["blocks"][i])) for i in range(BLOCKS)), F.lit(0))
-    x, y = F.length(a["line"]), F.length(b["line"])
-    return ((2 * F.least(x, y) >= MIN_SIMILARITY * (x + y)) & (differing <= MAX_DIFFERING)
-            & F.arrow_udf(_alike, "boolean")(a["line"], b["line"]))
+    """Edit similarity of two lines; lengths far apart already show that it is too low."""
+    x, y = F.length(a), F.length(b)
+    return (2 * F.least(x, y) >= MIN_SIMILARITY * (x + y)) & F.arrow_udf(_alike, "boolean")(a, b)
 
 
 def _line_links(probes: pa.Array, others: pa.Array) -> pa.Array:
     """For each row, a link from each probe to each label with a similar line among the others."""
-    def parts(chunk: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
-        content = chunk.field("content")
-        return (chunk.field("id").to_numpy(), chunk.field("label").to_numpy(),
-                content.field("blocks").flatten().to_numpy().reshape(-1, BLOCKS), content.field("line").to_pylist())
+    def parts(chunk: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
+        lines = chunk.field("content").to_pylist()
+        return chunk.field("id").to_numpy(), chunk.field("label").to_numpy(), lines, _letter_counts(lines)
 
     out = []
     for row in range(len(probes)):
-        ids, labels, blocks, lines = parts(probes[row].values)
-        other_ids, other_labels, other_blocks, other_lines = parts(others[row].values)
+        ids, labels, lines, pairs = parts(probes[row].values)
+        other_ids, other_labels, other_lines, other_pairs = parts(others[row].values)
         lengths = np.array(list(map(len, other_lines)))
         links = []
         for i, line in enumerate(lines):
-            near = np.bitwise_count(other_blocks ^ blocks[i]).sum(axis=1) <= MAX_DIFFERING
-            near &= 2 * np.minimum(lengths, len(line)) >= MIN_SIMILARITY * (lengths + len(line))
             linked = {labels[i]}
-            for j in np.flatnonzero(near):
+            for j in np.flatnonzero(_may_be_similar(other_pairs, pairs[i], lengths + len(line))):
                 if other_labels[j] not in linked and edit_similarity(line, other_lines[j]) >= MIN_SIMILARITY:
                     linked.add(other_labels[j])
                     links.append({"src": ids[i], "dst": other_ids[j]})
@@ -126,26 +146,25 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     A line is repeated if an equal or similar one (edit similarity 0.9 or more,
     directly or over other lines) occurs earlier, in order of document and
-    line.  Lines without letters or digits are never repeated.  Rows of a null
+    line.  Lines without letters or digits are never repeated.  Typing errors
+    in most words of a line, or in its only word, go unnoticed.  Rows of a null
     key are left out.
     """
     own = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).filter("doc_id is not null")
     lines = materialize(own.select("doc_id", F.explode(text_udf(
-        _fingerprints, "array<struct<line int, hash long, blocks array<long>>>")("text")).alias("l"))
+        _fingerprints, "array<struct<line int, hash long, keys array<long>>>")("text")).alias("l"))
         .select("doc_id", "l.*"), "lines")
     place = F.struct("doc_id", "line")
     firsts = materialize(lines.groupBy(F.col("hash").alias("id")).agg(
-        F.min(place).alias("first"), F.min_by("blocks", place).alias("blocks")), "distinct-lines")
+        F.min(place).alias("first"), F.min_by("keys", place).alias("keys")), "distinct-lines")
 
     def contents(ids: DataFrame) -> DataFrame:
-        wanted = firsts.join(ids, "id").select("id", "first.doc_id", "first.line", "blocks")
+        wanted = firsts.join(ids, "id").select("id", "first.doc_id", "first.line")
         texts = own.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
         return texts.join(wanted, ["doc_id", "line"]).select(
-            "id", F.struct("blocks", normalised(F.col("raw")).alias("line")).alias("content")) \
-            .dropDuplicates(["id"])
+            "id", normalised(F.col("raw")).alias("content")).dropDuplicates(["id"])
 
-    buckets = firsts.select("id", F.posexplode("blocks").alias("n", "block")) \
-        .select(F.xxhash64("n", "block").alias("bucket"), "id")
+    buckets = firsts.select(F.explode("keys").alias("bucket"), "id")
     groups = similar_groups(buckets, contents, _similar, F.arrow_udf(_line_links, "array<struct<src long, dst long>>"))
     earliest = groups.join(firsts, "id").groupBy("group_id").agg(F.min("first").alias("earliest"))
     keepers = firsts.join(groups.join(earliest, "group_id"), "id", "left").select(

@@ -89,6 +89,32 @@ def test_repeated_lines_keep_the_first(spark):
     assert {k: (v.n_lines, v.repeated) for k, v in got.items()} == {0: (2, []), 1: (1, [1]), 2: (2, [0])}
 
 
+def test_similar_lines_of_any_length_equal_brute_force(spark):
+    texts = []
+    for n in range(8, 41):
+        for seed in range(4):
+            line, rng = text(n, 1000 * n + seed), random.Random(seed)
+            words = line.split(" ")
+            for at in rng.sample(range(n), max(1, n // 12)):
+                words[at] = rng.choice(WORDS)
+            texts += [line, " ".join(words)]
+    label = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j in range(i):
+            if 2 * common_length(a, texts[j]) >= 0.9 * (len(a) + len(texts[j])):
+                label[i] = min(label[i], label[j])
+    want = {i for i, first in enumerate(label) if first != i}
+    got = {r.doc_id for r in lines.repeated_lines(documents(spark, texts)).collect() if r.repeated}
+    assert len(want) > 80 and got == want
+
+
+def test_short_lines_with_one_changed_word_are_found(spark):
+    texts = ["international conference proceedings", "international conferense proceedings", "an international conference proceedings",
+             "entirely different words", "one", "", None]
+    got = {r.doc_id for r in lines.repeated_lines(documents(spark, texts)).collect() if r.repeated}
+    assert got == {1, 2}
+
+
 def test_lines_are_cut_out_by_number(spark):
     rows = spark.createDataFrame([("a\n\nb\nc", [0, 2]), ("a\nb", None), (None, [0]), ("a", [0])], "t string, n array<int>")
     got = [r.x for r in rows.select(lines.without_lines(F.col("t"), F.col("n")).alias("x")).collect()]
