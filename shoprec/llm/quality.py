@@ -21,8 +21,8 @@ _SYMBOL = np.zeros(256, dtype=np.int64)
 _SYMBOL[[ord(c) for c in "#*$%&|<>"]] = 1
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
-# Per rule: the value, and the least spread assumed between median and outer
-# quantile, so that a group of near-identical documents does not reject a
+# Per rule: the value, and the least spread assumed between median and
+# quartile, so that a group of near-identical documents does not reject a
 # document for a trifle.
 RULES = {
     "symbols_per_word": ("n_symbols / n_words", 0.05),
@@ -30,6 +30,7 @@ RULES = {
     "repeated_words": ("n_repeat_words / n_words", 0.06),
     "word_length": ("word_chars / n_words", 0.5),
 }
+SHARES = {"repeated_lines", "repeated_words"}  # values that cannot exceed 1
 
 
 def repeated_words(hashes: np.ndarray, width: int = WINDOW) -> int:
@@ -68,18 +69,21 @@ def measure(text: Column) -> Column:
     return text_udf(_measure, ", ".join(f"{name} long" for name in _MEASURES))(text)
 
 
-def _fences(sketch: str, spread: float, width: float) -> tuple[Column, Column]:
-    at = lambda q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+def _fences(rule: str, width: float) -> tuple[Column, Column]:
+    spread = RULES[rule][1]
+    at = lambda q: F.kll_sketch_get_quantile_double(rule, F.lit(q))
     step = lambda outer: F.greatest(F.abs(outer - at(0.5)), F.lit(spread)) * width
-    return at(0.5) - step(at(0.05)), at(0.5) + step(at(0.95))
+    high = at(0.5) + step(at(0.75))
+    return at(0.5) - step(at(0.25)), F.least(high, (at(0.5) + 1) / 2) if rule in SHARES else high
 
 
 def thresholds(measured: DataFrame, width: float = 4.0, min_documents: int = 200) -> DataFrame:
     """One row per (lang, source) with a lower and an upper fence per rule.
 
-    A fence lies ``width`` times the distance between median and outer 5 %
-    quantile away from the median.  Groups under ``min_documents`` documents
-    use the merged sketches of their language; languages under it, those of
+    A fence lies ``width`` times the distance between median and quartile away
+    from the median, so junk in under a quarter of a group does not move it
+    far; that of a share lies at most halfway from the median to 1.  Groups
+    under ``min_documents`` documents use the merged sketches of their language; languages under it, those of
     the corpus.
     """
     rules = list(RULES)
@@ -91,7 +95,7 @@ def thresholds(measured: DataFrame, width: float = 4.0, min_documents: int = 200
         F.sum("documents").alias("documents"), *[F.kll_merge_agg_double(r).alias(r) for r in rules])
     fences = lambda df, to: df.select(*[c for c in ("lang", "source") if c in df.columns], "documents", F.struct(*[
         f.alias(f"{rule}_{side}") for rule in rules
-        for side, f in zip(("low", "high"), _fences(rule, RULES[rule][1], width), strict=True)]).alias(to))
+        for side, f in zip(("low", "high"), _fences(rule, width), strict=True)]).alias(to))
     by_lang = merged(by_group, "lang")
     everywhere = fences(merged(by_lang), "corpus").drop("documents")
     langs = fences(by_lang, "own_lang").withColumnsRenamed({"lang": "l_lang", "documents": "l_documents"})

@@ -199,3 +199,13 @@ def test_quality_fences_follow_the_group(spark):
     broken = {r.doc_id: r.broken_rules for r in quality.judge(measured, quality.thresholds(measured)).collect()}
     assert "symbols_per_word" in broken.pop(1000) and not any(broken.values()) and len(broken) == 602
     assert quality.repeated_words(hash_words(pa.array(["a b c d e f g h x a b c d e f g h"])).hashes) == 16
+
+
+def test_junk_in_a_tenth_of_a_source_is_rejected(spark):
+    # Made-up junk: symbols, and short lines over and over.
+    junk = ["#|$ " * 60, "one two\n" * 30]
+    docs = documents(spark, [junk[i // 10 % 2] if i % 10 == 0 else text(60, i) for i in range(400)])
+    measured = docs.select("doc_id", "lang", "source", quality.measure(F.col("text")).alias("m")).select("doc_id", "lang", "source", "m.*")
+    broken = {r.doc_id: r.broken_rules for r in quality.judge(measured, quality.thresholds(measured)).collect()}
+    assert {i for i, rules in broken.items() if rules} == set(range(0, 400, 10))
+    assert "symbols_per_word" in broken[0] and {"repeated_lines", "repeated_words"} <= set(broken[10])
