@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoprec.llm import decontaminate, katz, language, lines, minmax, mixing, passages, quality, tokens
-from shoprec.session import materialize
+from shoprec.llm import decontaminate, katz, language, lines, minmax, mixing, passages, quality, tokens, warc, whitening
+from shoprec.session import materialize, scratch_path
 from shoprec.sources.tables import table_path
 
 
@@ -120,3 +121,34 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that documents share with earlier ones, word for word or with small changes."""
     return passages.repeated_passages(_documents(spark, data_dir))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all web pages, each payload once, and list the records as read back from the archive."""
+    path = scratch_path(spark, "page-archive")
+    warc.write_archive(spark.read.parquet(table_path(data_dir, "pages")), path)
+    return warc.read_archive(spark, path).select(
+        F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """Embeddings on their strongest uncorrelated components, one row per vector and component.
+
+    Entries are first brought to whole numbers (1,024 steps a unit), so sums and
+    deviations are exact.  ``identity_error`` is measured on the result: how far
+    the covariance of the whitened vectors is from the identity.
+    """
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings")).filter(whitening.finite(F.col("embedding")))
+    whole = vectors.select("vec_id", F.transform(
+        "embedding", lambda c: (F.floor(1024 * c.cast("double")) + 100_000).cast("long")).alias("x"))
+    found = whitening.moments(whole, "x")
+    model = whitening.fit(found, components)
+    projected = materialize(whitening.fitting(whole, "x", found).select(
+        "vec_id", whitening.squared_deviation(F.col("x"), found).alias("deviation"),
+        whitening.whitened(F.col("x"), model).alias("w")), "whitened")
+    after = whitening.moments(projected, "w").covariance
+    error = float(np.abs(after - np.eye(len(after))).max(initial=0.0))
+    explained = F.array(*[F.lit(float(share)) for share in model.explained]).cast("array<double>")
+    return projected.select("vec_id", "deviation", F.posexplode("w").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(found.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
