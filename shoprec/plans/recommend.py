@@ -141,14 +141,18 @@ def approx_item_similarity(spark: SparkSession, data_dir: str, max_products_per_
     return S.sampled_item_cosine(read_table(spark, data_dir, "ratings"), max_products_per_shopper, seed)
 
 
+def recommend_by_cosine(logs: DataFrame, ratings: DataFrame, min_score: float = 0.5, min_pairs: int = 5,
+                        k: int = DEFAULT_K) -> DataFrame:
+    """Recommendations for log rows from user-aligned cosine, both directions."""
+    sim = S.textbook_item_cosine(ratings)
+    edges = N.directed_edges(N.filter_similar(sim, min_score, min_pairs), both_directions=True)
+    return N.recommend_for_logs(logs, N.top_k_from_edges(edges, k)).select("user_id", "rec1", "rec2", "rec3", "rec4")
+
+
 def recommend_textbook_cosine(spark: SparkSession, data_dir: str, min_score: float = 0.5,
                               min_pairs: int = 5, k: int = DEFAULT_K) -> DataFrame:
     """Per access-log row, the products most similar by user-aligned cosine, both directions."""
-    sim = S.textbook_item_cosine(read_table(spark, data_dir, "ratings"))
-    edges = N.directed_edges(N.filter_similar(sim, min_score, min_pairs), both_directions=True)
-    top = N.top_k_from_edges(edges, k)
-    return N.recommend_for_logs(access_logs(spark, data_dir), top).select(
-        "user_id", "rec1", "rec2", "rec3", "rec4")
+    return recommend_by_cosine(access_logs(spark, data_dir), read_table(spark, data_dir, "ratings"), min_score, min_pairs, k)
 
 
 def recommendation_coverage(spark: SparkSession, data_dir: str, min_score: float = DEFAULT_MIN_SCORE,

@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoprec.functions import timeparse as TP
+from shoprec.operators.pairs import shopper_pairs
 from shoprec.operators.parsing import parse_access_events
 from shoprec.plans.reports import EVENTS_SQL
+from shoprec.session import materialize
 from shoprec.sources.tables import read_table
 
 
-def daily_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases, buyers, units and revenue per UTC day and product category.
+def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(ts, item_id, user_id, quantity) of successful purchases; a line that was delivered again counts once."""
+    bought = parse_access_events(read_table(spark, data_dir, "access_lines"), keep=("value",)).filter(
+        (F.col("action") == "Buy") & (F.col("status") == 200) & F.col("ts").isNotNull() & F.col("item_id").isNotNull())
+    return (bought.select(F.regexp_replace("value", r"\r\z", "").alias("line"), "ts", "item_id", "user_id", "quantity")
+            .dropDuplicates(["line"]).select("ts", "item_id", "user_id", "quantity"))
 
-    Only successful purchases of catalogue products count, and a line that
-    was delivered again counts once.
-    """
-    lines = read_table(spark, data_dir, "access_lines")
+
+def daily_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, buyers, units and revenue per UTC day and product category; only catalogue products count."""
     products = read_table(spark, data_dir, "products").select(
         F.col("product_id").alias("item_id"), "price", F.lower(F.trim("category")).alias("category"))
-    bought = parse_access_events(lines, keep=("value",)).filter(
-        (F.col("action") == "Buy") & (F.col("status") == 200) & F.col("ts").isNotNull() & F.col("item_id").isNotNull())
-    sales = (bought.select(F.regexp_replace("value", r"\r\z", "").alias("line"), "ts", "item_id", "user_id", "quantity")
-             .dropDuplicates(["line"]))
-    return (sales.select("ts", "item_id", "user_id", "quantity").join(products, "item_id").drop("item_id")
+    return (purchases(spark, data_dir).join(products, "item_id").drop("item_id")
             .groupBy(TP.utc_date(F.col("ts")).alias("day"), "category")
             .agg(F.count(F.lit(1)).alias("purchases"), F.countDistinct("user_id").alias("buyers"),
                  F.sum("quantity").alias("units"), F.sum(F.col("price") * F.col("quantity")).alias("revenue")))
@@ -67,6 +68,25 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("shoppers") / F.col("cohort_size")).alias("share"))
 
 
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs found in one basket, with support, confidence both ways and lift.
+
+    A basket holds what one shopper bought on one UTC day.  Large baskets are
+    paired in parts, as shoppers are for item similarity.
+    """
+    bought = parse_access_events(read_table(spark, data_dir, "access_lines")).filter(
+        (F.col("action") == "Buy") & F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("ts").isNotNull())
+    rows = materialize(bought.select(F.struct("user_id", TP.utc_date(F.col("ts")).alias("day")).alias("basket"), "item_id")
+                       .distinct(), "basket-items")
+    baskets = F.lit(rows.select("basket").distinct().count())
+    held = rows.groupBy("item_id").agg(F.count("*").alias("n"))
+    pairs = shopper_pairs(rows, [], user="basket").groupBy("item1", "item2").agg(F.count("*").alias("baskets"))
+    return pairs.join(held.toDF("item1", "n1"), "item1").join(held.toDF("item2", "n2"), "item2").select(
+        "item1", "item2", "baskets", (F.col("baskets") / baskets).alias("support"),
+        (F.col("baskets") / F.col("n1")).alias("confidence_1to2"), (F.col("baskets") / F.col("n2")).alias("confidence_2to1"),
+        (F.col("baskets") * baskets / (F.col("n1") * F.col("n2"))).alias("lift"))
+
+
 # ---------------------------------------------------------------- equivalent SQL
 
 DAILY_CATEGORY_SALES_SQL = f"""
@@ -98,3 +118,15 @@ n AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY cohort_week)
 SELECT cohort_week, week AS active_week, cohort_size, count(*) AS shoppers, count(*) / cohort_size AS share
 FROM w JOIN c USING (user_id) JOIN n USING (cohort_week) GROUP BY cohort_week, week, cohort_size
 """
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH i AS (SELECT DISTINCT user_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, item_id FROM ({EVENTS_SQL})
+           WHERE action = 'Buy' AND user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL),
+n AS (SELECT item_id, count(*) AS n FROM i GROUP BY item_id),
+b AS (SELECT count(*) AS all_baskets FROM (SELECT DISTINCT user_id, day FROM i)),
+p AS (SELECT x.item_id AS item1, y.item_id AS item2, count(*) AS baskets
+      FROM i x JOIN i y ON x.user_id = y.user_id AND x.day = y.day AND x.item_id < y.item_id GROUP BY ALL)
+SELECT item1, item2, baskets, baskets / all_baskets AS support, baskets / n1.n AS confidence_1to2,
+       baskets / n2.n AS confidence_2to1, baskets * all_baskets / (n1.n * n2.n) AS lift
+FROM p JOIN n n1 ON item1 = n1.item_id JOIN n n2 ON item2 = n2.item_id CROSS JOIN b
+"""

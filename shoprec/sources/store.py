@@ -66,3 +66,10 @@ class JdbcStore:
             if "does not exist" in str(exc) or "not found" in str(exc).lower() or "SQLSyntaxError" in str(exc):
                 return False
             raise
+
+
+def finished_tables(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders under ``root`` that hold a completely written table."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(status.getPath().getParent().getName() for status in found or [])
