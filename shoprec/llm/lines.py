@@ -1,90 +1,256 @@
-"""Fuzzy line deduplication by shared runs of words.
-
-Similar lines leave runs of words untouched: one changed word in ten leaves
-four in a row or more.  Each line is filed under the smallest hashes of its
-four-word runs (a short line under itself without any one word); lines filed
-together are confirmed by edit similarity, and each connected group keeps its
-first occurrence.
+"""Fuzzy line deduplication by SimHash.
+
+Every distinct line gets a signature: each bit is the sign of a random sum over
+its distinct five-letter runs, so similar lines differ in few bits.  Lines that
+agree in one of the signature's blocks meet in a bucket, where all are compared
+by 128 further bits.  The closest matches that hold a bucket's lines together
+are confirmed by edit similarity, and each connected group keeps its first
+occurrence.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoprec.llm.align import edit_similarity
-from shoprec.llm.near import similar_groups
-from shoprec.llm.words import ALNUM_WORDS, hash_words, mix, struct_array, text_udf, windows
-from shoprec.session import materialize
+from shoprec.llm.words import ALNUM_WORDS, hash_words, mix, struct_array, text_parts, text_udf
+from shoprec.operators.graph import connected_components
+from shoprec.session import materialize, spread_tasks
 
 MIN_SIMILARITY = 0.9
-RUN = 4  # words
-KEPT = 8  # runs that a line is filed under
-SHORT = 8  # words up to which a line is filed without each of its words: a change in its middle can leave no run
+RUN = 5  # letters
+BLOCK_BITS, BLOCKS = 8, 20  # up to MANY lines; every doubling beyond adds a bit and a quarter more blocks
+MANY = 1 << 21
+CHECK_BITS = 128
+MAX_APART = 35  # of the check bits; similar lines differ in about 24, others in about 50
+_CELLS, _FOLDED = 8192, 512
 _PLACE = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS = 64
 _PAIRS = 512
+_MARKS = 1 << 26  # bits that say which lines a scan should look at; more lines than that only cost time
+_ENTRY = np.dtype([("bucket", "<u4"), ("size", "u1"), ("id", "<i8"), ("a", "<u8"), ("b", "<u8")])
 
 
-def _sequences(words: np.ndarray) -> np.ndarray:
-    """Hash of each row of word hashes."""
-    return mix(mix(words + np.arange(words.shape[1], dtype=np.uint64) * _PLACE).sum(axis=1, dtype=np.uint64))
-
-
-def line_keys(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(line, key) pairs, sorted and distinct; line i has the word hashes ``first[i]`` to ``first[i + 1]``."""
-    lengths = np.diff(first)
-    owner = np.repeat(np.arange(len(lengths)), lengths)
-    runs = windows(hashes, RUN)
-    inside = np.flatnonzero((owner[:len(runs)] == owner[len(owner) - len(runs):]) & (lengths[owner[:len(runs)]] >= SHORT))
-    line, key = _distinct(owner[inside], runs[inside])
-    place = np.arange(len(line))
-    smallest = place - np.searchsorted(line, line) < KEPT
-    lines, keys = [line[smallest]], [key[smallest]]
-    for n in range(1, SHORT + 1):
-        rows = np.flatnonzero(lengths == n)
-        words = hashes[first[rows][:, None] + np.arange(n)]
-        variants = [words, *(np.delete(words, i, axis=1) for i in range(n) if n > 1)]
-        lines += [rows] * len(variants)
-        keys += map(_sequences, variants)
-    return _distinct(np.concatenate(lines), np.concatenate(keys))
-
+# ---------------------------------------------------------------- lines of a text
 
-def _distinct(line: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((key, line))
-    line, key = line[order], key[order]
-    new = np.append(True, (np.diff(line) != 0) | (key[1:] != key[:-1]))[:len(line)]
-    return line[new], key[new]
+def line_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(positions of the lines that have a word, hash of each one's words in order)."""
+    words = hash_words(lines, ALNUM_WORDS)
+    lengths = np.diff(words.first)
+    worded = np.flatnonzero(lengths)
+    if not len(worded):
+        return worded, np.zeros(0, np.int64)
+    place = np.arange(len(words.hashes)) - np.repeat(words.first[:-1], lengths)
+    summed = np.add.reduceat(mix(words.hashes + place.astype(np.uint64) * _PLACE), words.first[:-1][worded])
+    return worded, mix(summed).view(np.int64)
 
 
-def _fingerprints(texts: pa.Array) -> pa.Array:
-    """Per text, (line number from 0, hash, keys) of each line that has a word."""
+def _hashes(texts: pa.Array) -> pa.Array:
+    """Per text, (line number from 0, hash) of each line that has a word."""
     split = [(t or "").split("\n") for t in texts.to_pylist()]
     flat = pa.array([line for lines in split for line in lines], pa.large_string())
     counts = np.array([len(lines) for lines in split], np.int64)
-    words = hash_words(flat, ALNUM_WORDS)
-    lengths = np.diff(words.first)
-    worded = np.flatnonzero(lengths)
-    starts = words.first[:-1][worded]
+    worded, hashes = line_hashes(flat)
     number = np.arange(len(flat)) - np.repeat(np.cumsum(counts) - counts, counts)
-    place = np.arange(len(words.hashes)) - np.repeat(starts, lengths[worded])
-    whole = mix(np.add.reduceat(mix(words.hashes + place.astype(np.uint64) * _PLACE), starts)) if len(worded) else np.zeros(0, np.uint64)
-    line, keys = line_keys(words.hashes, np.append(starts, len(words.hashes)))
-    key_ends = np.searchsorted(line, np.arange(len(worded) + 1)).astype(np.int32)
-    each = struct_array(line=pa.array(number[worded], pa.int32()), hash=pa.array(whole.view(np.int64)),
-                        keys=pa.ListArray.from_arrays(pa.array(key_ends), pa.array(keys.view(np.int64))))
+    each = struct_array(line=pa.array(number[worded], pa.int32()), hash=pa.array(hashes))
     owner = np.repeat(np.arange(len(split)), counts)[worded]
     ends = np.searchsorted(owner, np.arange(len(split) + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), each)
 
 
-def normalised(line: Column) -> Column:
-    """Lower-case letters and digits, one space between words."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
+_SPACED = str.maketrans({chr(b): " " for b in range(128) if not chr(b).isalnum()} | {chr(b): chr(b + 32) for b in range(65, 91)})
 
 
+def normalised(line: str) -> str:
+    """ASCII letters in lower case, one space between words; anything beyond ASCII is part of a word."""
+    return " ".join(filter(None, line.translate(_SPACED).split(" ")))
+
+
+def _cells_of(document: np.ndarray, line: np.ndarray) -> np.ndarray:
+    return (mix(document.view(np.uint64) + line.astype(np.uint64) * _PLACE) % np.uint64(_MARKS)).astype(np.int64)
+
+
+def _both(x: bytes, y: bytes) -> bytes:
+    return zlib.compress((np.frombuffer(zlib.decompress(x), np.uint8) | np.frombuffer(zlib.decompress(y), np.uint8)).tobytes(), 1)
+
+
+def _mark(places: DataFrame) -> np.ndarray:
+    """Bits for all (document hash, line number) rows; merged in a tree, so the driver gets a few of fixed size."""
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.zeros(_MARKS, bool)
+        for batch in batches:
+            marks[_cells_of(*(c.to_numpy() for c in batch.columns))] = True
+        yield pa.record_batch([pa.array([zlib.compress(np.packbits(marks).tobytes(), 1)])], names=["marks"])
+
+    none = zlib.compress(bytes(_MARKS // 8), 1)
+    merged = places.mapInArrow(collect, "marks binary").rdd.map(lambda r: bytes(r[0])).treeAggregate(none, _both, _both, depth=4)
+    return np.frombuffer(zlib.decompress(merged), np.uint8)
+
+
+def _marked_lines(batches: Iterator[pa.RecordBatch], marks: np.ndarray) -> Iterator[list[str]]:
+    """The marked lines, normalised, of batches of (document hash, text)."""
+    for batch in batches:
+        at = 0
+        for part in text_parts(batch.column(1)):
+            split = [(t or "").split("\n") for t in part.to_pylist()]
+            counts = np.array([len(lines) for lines in split])
+            row = np.repeat(np.arange(len(split)), counts)
+            line = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            cell = _cells_of(batch.column(0).to_numpy()[at + row], line)
+            kept = np.flatnonzero(marks[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1)
+            yield [normalised(split[r][n]) for r, n in zip(row[kept].tolist(), line[kept].tolist(), strict=True)]
+            at += len(part)
+
+
+# ---------------------------------------------------------------- signatures and buckets
+
+@lru_cache(maxsize=2)
+def _directions(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    pick = np.random.default_rng(20240517)
+    return (pick.integers(0, 2, _CELLS) * 2 - 1).astype(np.int8), (pick.integers(0, 2, (_FOLDED, bits)) * 2 - 1).astype(np.float32)
+
+
+def signatures(lines: list[str], bits: int) -> np.ndarray:
+    """One row of ``bits`` signs per normalised line."""
+    signs, directions = _directions(bits)
+    out = np.zeros((len(lines), bits), bool)
+    for at in range(0, len(lines), 1000):
+        coded = [f" {line} ".encode() for line in lines[at:at + 1000]]
+        owner = np.repeat(np.arange(len(coded)), [len(c) for c in coded])
+        letters = np.frombuffer(b"".join(coded), np.uint8).astype(np.uint32)
+        runs = np.zeros(max(len(letters) - RUN + 1, 0), np.uint32)
+        for j in range(RUN):
+            runs *= np.uint32(0x01000193)
+            runs += letters[j:j + len(runs)]
+        runs ^= runs >> np.uint32(15)
+        runs *= np.uint32(0x85EBCA6B)
+        inside = owner[:len(runs)] == owner[len(owner) - len(runs):]
+        present = np.zeros(len(coded) * _CELLS, np.int8)
+        present[(owner[:len(runs)] * _CELLS + (runs >> np.uint32(19)))[inside]] = 1
+        folded = (present.reshape(-1, _CELLS) * signs).reshape(len(coded), -1, _FOLDED).sum(axis=1, dtype=np.int16)
+        out[at:at + 1000] = folded.astype(np.float32) @ directions > 0
+    return out
+
+
+def block_plan(n_lines: int) -> tuple[int, int]:
+    """(bits of a block, blocks): wider blocks keep buckets small, and more of them find as many similar lines."""
+    more = max(0, (max(n_lines, 1) - 1).bit_length() - (MANY - 1).bit_length())
+    return BLOCK_BITS + more, round(BLOCKS * 1.25**more)
+
+
+def _entries(ids: np.ndarray, lines: list[str], width: int, blocks: int) -> np.ndarray:
+    """One entry per line and block."""
+    signs = signatures(lines, width * blocks + CHECK_BITS)
+    check = np.packbits(signs[:, width * blocks:], axis=1).view(np.uint64)
+    keys = signs[:, :width * blocks].reshape(len(lines), blocks, width) @ (1 << np.arange(width)) + (np.arange(blocks) << width)
+    out = np.zeros((len(lines), blocks), _ENTRY)
+    out["bucket"] = keys
+    out["id"], out["a"], out["b"] = ids[:, None], check[:, :1], check[:, 1:]
+    # Lengths in steps of 5 %.
+    out["size"] = np.minimum(20 * np.log([len(x) + 1 for x in lines]), 255)[:, None]
+    return out.ravel()
+
+
+_REACH = int(20 * np.log((2 - MIN_SIMILARITY) / MIN_SIMILARITY)) + 1  # steps between lengths that can still be similar
+
+
+def spanning_links(n: int, i: np.ndarray, j: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    """Which links form the minimum spanning forest of ``n`` nodes (each part takes its nearest link, round by round)."""
+    order = np.argsort(apart, kind="stable")
+    group, chosen = np.arange(n), []
+    while len(order):
+        a, b = group[i[order]], group[j[order]]
+        order, a, b = order[a != b], a[a != b], b[a != b]
+        parts, first = np.unique(np.concatenate([a, b]), return_index=True)
+        if not len(parts):
+            break
+        # Sorted by distance, the nearest link of a part is the first; both ends are looked at.
+        nearest = np.full(n, len(order))
+        np.minimum.at(nearest, a, np.arange(len(a)))
+        np.minimum.at(nearest, b, np.arange(len(b)))
+        link = nearest[parts]
+        chosen.append(order[np.unique(link)])
+        to = np.arange(n)
+        to[parts] = np.where(a[link] == parts, b[link], a[link])
+        mutual = (to[to] == np.arange(n)) & (np.arange(n) < to)
+        to[mutual] = np.flatnonzero(mutual)
+        while (to[to] != to).any():
+            to = to[to]
+        group = to[group]
+    return np.concatenate(chosen) if chosen else np.zeros(0, np.int64)
+
+
+def near_links(entries: np.ndarray) -> np.ndarray:
+    """(id, id) links that hold together the lines of one bucket whose check bits and lengths are close."""
+    rows = entries[np.argsort(entries["size"], kind="stable")]
+    size, ids, a, b = rows["size"].astype(np.int64), *(rows[name].copy() for name in ("id", "a", "b"))
+    ends = np.searchsorted(size, size + _REACH, side="right")
+    held = np.zeros((3, 0), np.int64)
+    waiting = [held]
+    for at in range(0, len(rows), 64):
+        end = int(ends[min(at + 64, len(rows)) - 1])
+        apart = np.bitwise_count(a[at:at + 64, None] ^ a[at:end])
+        apart += np.bitwise_count(b[at:at + 64, None] ^ b[at:end])
+        i, j = np.divmod(np.flatnonzero(apart <= MAX_APART), end - at)
+        later = j > i
+        i, j = i[later], j[later]
+        other = ids[at + i] != ids[at + j]
+        i, j = i[other], j[other]
+        waiting.append(np.stack([at + i, at + j, apart[i, j].astype(np.int64)]))
+        if sum(w.shape[1] for w in waiting) > 1 << 20 or at + 64 >= len(rows):  # keeps a large group of copies from piling up
+            held = np.concatenate(waiting, axis=1)
+            held = held[:, spanning_links(len(rows), *held)]
+            waiting = [held]
+    return ids[held[:2].T]
+
+
+def _pairs(docs: DataFrame, marks: np.ndarray, n_lines: int) -> DataFrame:
+    """Distinct (src, dst) of marked lines that may be similar."""
+    width, blocks = block_plan(n_lines)
+    parts = 4 * spread_tasks(docs.sparkSession)
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ready: list[np.ndarray] = []
+
+        def packed() -> pa.RecordBatch:
+            rows = np.concatenate(ready)
+            part = rows["bucket"] % parts
+            order = np.argsort(part, kind="stable")
+            rows, part = rows[order], part[order]
+            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            return pa.record_batch([pa.array(part[starts].astype(np.int32)), pa.array(
+                [rows[x:y].tobytes() for x, y in zip(starts, [*starts[1:], len(rows)], strict=True)], pa.binary())], names=["part", "rows"])
+
+        for texts in _marked_lines(batches, marks):
+            worded, ids = line_hashes(pa.array(texts, pa.large_string()))
+            if len(ids):
+                ready.append(_entries(ids, [texts[k] for k in worded], width, blocks))
+                if sum(map(len, ready)) > 1 << 20:
+                    yield packed()
+                    ready.clear()
+        if ready:
+            yield packed()
+
+    def compare(table: pa.Table) -> pa.Table:
+        rows = np.concatenate([np.frombuffer(x.as_buffer(), _ENTRY) for x in table.column("rows")])
+        rows = rows[np.argsort(rows["bucket"], kind="stable")]
+        cuts = np.flatnonzero(np.diff(rows["bucket"])) + 1
+        links = [near_links(bucket) for bucket in np.split(rows, cuts) if len(bucket) > 1]
+        found = np.unique(np.sort(np.concatenate([np.zeros((0, 2), np.int64), *links]), axis=1), axis=0)
+        return pa.table({"src": found[:, 0], "dst": found[:, 1]})
+
+    return docs.mapInArrow(file, "part int, rows binary").groupBy("part").applyInArrow(compare, "src long, dst long").distinct()
+
+
+# ---------------------------------------------------------------- edit similarity
+
 def _letter_counts(lines: list[str]) -> np.ndarray:
     """How often each letter, then each pair of neighbours, occurs in each line (several may share a count)."""
     codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -113,63 +279,45 @@ def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def _similar(a: Column, b: Column) -> Column:
-    """Edit similarity of two lines; lengths far apart already show that it is too low."""
-    x, y = F.length(a), F.length(b)
-    return (2 * F.least(x, y) >= MIN_SIMILARITY * (x + y)) & F.arrow_udf(_alike, "boolean")(a, b)
-
-
-def _line_links(probes: pa.Array, others: pa.Array) -> pa.Array:
-    """For each row, a link from each probe to each label with a similar line among the others."""
-    def parts(chunk: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
-        lines = chunk.field("content").to_pylist()
-        return chunk.field("id").to_numpy(), chunk.field("label").to_numpy(), lines, _letter_counts(lines)
-
-    out = []
-    for row in range(len(probes)):
-        ids, labels, lines, pairs = parts(probes[row].values)
-        other_ids, other_labels, other_lines, other_pairs = parts(others[row].values)
-        lengths = np.array(list(map(len, other_lines)))
-        links = []
-        for i, line in enumerate(lines):
-            linked = {labels[i]}
-            for j in np.flatnonzero(_may_be_similar(other_pairs, pairs[i], lengths + len(line))):
-                if other_labels[j] not in linked and edit_similarity(line, other_lines[j]) >= MIN_SIMILARITY:
-                    linked.add(other_labels[j])
-                    links.append({"src": ids[i], "dst": other_ids[j]})
-        out.append(links)
-    return pa.array(out, pa.list_(pa.struct([("src", pa.int64()), ("dst", pa.int64())])))
-
-
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_lines, repeated) for each document with words; ``repeated`` lists line numbers from 0.
 
     A line is repeated if an equal or similar one (edit similarity 0.9 or more,
     directly or over other lines) occurs earlier, in order of document and
-    line.  Lines without letters or digits are never repeated.  Typing errors
-    in most words of a line, or in its only word, go unnoticed.  Rows of a null
-    key are left out.
+    line.  Equal lines are always found, similar ones almost always: of lines
+    with a changed word, or a changed letter in every fourth, over nine in
+    ten.  Lines without letters or digits are never repeated.  Rows of a null
+    key are left out; rows that repeat a key are taken for one document whose
+    lines share their numbers.
     """
     own = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).filter("doc_id is not null")
-    lines = materialize(own.select("doc_id", F.explode(text_udf(
-        _fingerprints, "array<struct<line int, hash long, keys array<long>>>")("text")).alias("l"))
-        .select("doc_id", "l.*"), "lines")
+    lines = materialize(own.select("doc_id", F.explode(text_udf(_hashes, "array<struct<line int, hash long>>")("text")).alias("l"))
+                        .select("doc_id", "l.*"), "lines")
     place = F.struct("doc_id", "line")
-    firsts = materialize(lines.groupBy(F.col("hash").alias("id")).agg(
-        F.min(place).alias("first"), F.min_by("keys", place).alias("keys")), "distinct-lines")
-
-    def contents(ids: DataFrame) -> DataFrame:
-        wanted = firsts.join(ids, "id").select("id", "first.doc_id", "first.line")
-        texts = own.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-        return texts.join(wanted, ["doc_id", "line"]).select(
-            "id", normalised(F.col("raw")).alias("content")).dropDuplicates(["id"])
+    firsts = materialize(lines.groupBy(F.col("hash").alias("id")).agg(F.min(place).alias("first")), "distinct-lines")
+    scanned = own.select(F.xxhash64("doc_id").alias("at"), "text")
+    marks = lambda rows: _mark(rows.select(F.xxhash64("first.doc_id").alias("at"), "first.line"))
+
+    pairs = materialize(_pairs(scanned, marks(firsts), firsts.count()), "line-pairs")
+    involved = firsts.join(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), "id")
+    involved = materialize(involved, "compared-lines")
+    asked = marks(involved)
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _marked_lines(batches, asked):
+            worded, ids = line_hashes(pa.array(texts, pa.large_string()))
+            yield pa.record_batch([pa.array(ids), pa.array([texts[k] for k in worded], pa.string())], names=["id", "content"])
+
+    known = materialize(scanned.mapInArrow(contents, "id long, content string").join(involved.select("id"), "id", "left_semi")
+                        .dropDuplicates(["id"]), "line-contents")
+    alike = F.arrow_udf(_alike, "boolean")
+    links = pairs.join(known.toDF("src", "a"), "src").join(known.toDF("dst", "b"), "dst").filter(alike("a", "b")).select("src", "dst")
+    groups = connected_components(links).withColumnRenamed("node", "id")
 
-    buckets = firsts.select(F.explode("keys").alias("bucket"), "id")
-    groups = similar_groups(buckets, contents, _similar, F.arrow_udf(_line_links, "array<struct<src long, dst long>>"))
     earliest = groups.join(firsts, "id").groupBy("group_id").agg(F.min("first").alias("earliest"))
     keepers = firsts.join(groups.join(earliest, "group_id"), "id", "left").select(
         F.col("id").alias("hash"), F.coalesce("earliest", "first").alias("keeper"))
-    return lines.select("doc_id", "line", "hash").join(keepers, "hash").groupBy("doc_id").agg(
+    return lines.join(keepers, "hash").groupBy("doc_id").agg(
         F.count("*").alias("n_lines"),
         F.array_sort(F.collect_list(F.when(F.col("keeper") != place, F.col("line")))).alias("repeated"))
 
