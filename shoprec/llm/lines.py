@@ -28,14 +28,15 @@ MIN_SIMILARITY = 0.9
 RUN = 5  # letters
 BLOCK_BITS, BLOCKS = 8, 20  # up to MANY lines; every doubling beyond adds a bit and a quarter more blocks
 MANY = 1 << 21
-CHECK_BITS = 128
-MAX_APART = 35  # of the check bits; similar lines differ in about 24, others in about 50
+CHECK_BITS = 192
+MAX_APART = 51  # of the check bits; similar lines differ in about 36, others in about 80
+MAX_APART_EARLY = 40  # of the first 128, which are looked at before the rest
 _CELLS, _FOLDED = 8192, 512
 _PLACE = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS = 64
 _PAIRS = 512
 _MARKS = 1 << 26  # bits that say which lines a scan should look at; more lines than that only cost time
-_ENTRY = np.dtype([("bucket", "<u4"), ("size", "u1"), ("id", "<i8"), ("a", "<u8"), ("b", "<u8")])
+_ENTRY = np.dtype([("bucket", "<u4"), ("size", "u1"), ("id", "<i8"), ("a", "<u8"), ("b", "<u8"), ("c", "<u8")])
 
 
 # ---------------------------------------------------------------- lines of a text
@@ -152,7 +153,7 @@ def _entries(ids: np.ndarray, lines: list[str], width: int, blocks: int) -> np.n
     keys = signs[:, :width * blocks].reshape(len(lines), blocks, width) @ (1 << np.arange(width)) + (np.arange(blocks) << width)
     out = np.zeros((len(lines), blocks), _ENTRY)
     out["bucket"] = keys
-    out["id"], out["a"], out["b"] = ids[:, None], check[:, :1], check[:, 1:]
+    out["id"], out["a"], out["b"], out["c"] = ids[:, None], check[:, :1], check[:, 1:2], check[:, 2:]
     # Lengths in steps of 5 %.
     out["size"] = np.minimum(20 * np.log([len(x) + 1 for x in lines]), 255)[:, None]
     return out.ravel()
@@ -190,7 +191,7 @@ def spanning_links(n: int, i: np.ndarray, j: np.ndarray, apart: np.ndarray) -> n
 def near_links(entries: np.ndarray) -> np.ndarray:
     """(id, id) links that hold together the lines of one bucket whose check bits and lengths are close."""
     rows = entries[np.argsort(entries["size"], kind="stable")]
-    size, ids, a, b = rows["size"].astype(np.int64), *(rows[name].copy() for name in ("id", "a", "b"))
+    size, ids, a, b, c = rows["size"].astype(np.int64), *(rows[name].copy() for name in ("id", "a", "b", "c"))
     ends = np.searchsorted(size, size + _REACH, side="right")
     held = np.zeros((3, 0), np.int64)
     waiting = [held]
@@ -198,12 +199,12 @@ def near_links(entries: np.ndarray) -> np.ndarray:
         end = int(ends[min(at + 64, len(rows)) - 1])
         apart = np.bitwise_count(a[at:at + 64, None] ^ a[at:end])
         apart += np.bitwise_count(b[at:at + 64, None] ^ b[at:end])
-        i, j = np.divmod(np.flatnonzero(apart <= MAX_APART), end - at)
+        i, j = np.divmod(np.flatnonzero(apart <= MAX_APART_EARLY), end - at)
         later = j > i
         i, j = i[later], j[later]
-        other = ids[at + i] != ids[at + j]
-        i, j = i[other], j[other]
-        waiting.append(np.stack([at + i, at + j, apart[i, j].astype(np.int64)]))
+        whole = apart[i, j].astype(np.int64) + np.bitwise_count(c[at + i] ^ c[at + j])
+        close = (whole <= MAX_APART) & (ids[at + i] != ids[at + j])
+        waiting.append(np.stack([at + i[close], at + j[close], whole[close]]))
         if sum(w.shape[1] for w in waiting) > 1 << 20 or at + 64 >= len(rows):  # keeps a large group of copies from piling up
             held = np.concatenate(waiting, axis=1)
             held = held[:, spanning_links(len(rows), *held)]

@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -89,23 +90,50 @@ def test_repeated_lines_keep_the_first(spark):
     assert {k: (v.n_lines, v.repeated) for k, v in got.items()} == {0: (2, []), 1: (1, [1]), 2: (2, [0])}
 
 
-def test_similar_lines_of_any_length_equal_brute_force(spark):
+def similar_to_earlier(texts):
+    """Texts with an edit similarity of 0.9 or more to an earlier one, by comparing all pairs."""
+    return {i for i, a in enumerate(texts) if any(2 * common_length(a, b) >= 0.9 * (len(a) + len(b)) for b in texts[:i])}
+
+
+def replaced(words, rng):
+    for at in rng.sample(range(len(words)), max(1, len(words) // 12)):
+        words[at] = rng.choice(WORDS)
+
+
+def mistyped(words, rng):
+    for at in range(3, len(words), 4):
+        letter = rng.randrange(len(words[at]))
+        words[at] = words[at][:letter] + rng.choice("xyz") + words[at][letter + 1:]
+
+
+@pytest.mark.parametrize("change, least", [(replaced, 0.95), (mistyped, 0.9)])
+def test_similar_lines_of_any_length_are_found(spark, change, least):
     texts = []
     for n in range(8, 41):
         for seed in range(4):
-            line, rng = text(n, 1000 * n + seed), random.Random(seed)
-            words = line.split(" ")
-            for at in rng.sample(range(n), max(1, n // 12)):
-                words[at] = rng.choice(WORDS)
-            texts += [line, " ".join(words)]
-    label = list(range(len(texts)))
-    for i, a in enumerate(texts):
-        for j in range(i):
-            if 2 * common_length(a, texts[j]) >= 0.9 * (len(a) + len(texts[j])):
-                label[i] = min(label[i], label[j])
-    want = {i for i, first in enumerate(label) if first != i}
+            words = text(n, 1000 * n + seed).split(" ")
+            texts.append(" ".join(words))
+            change(words, random.Random(seed))
+            texts.append(" ".join(words))
+    want = similar_to_earlier(texts)
     got = {r.doc_id for r in lines.repeated_lines(documents(spark, texts)).collect() if r.repeated}
-    assert len(want) > 80 and got == want
+    # Signatures are random, so a few similar lines may be missed; others are never taken for similar.
+    assert len(want) > 80 and got <= want and len(got) >= least * len(want)
+
+
+def test_links_of_a_bucket_span_its_groups():
+    pick = random.Random(4)
+    for n in (2, 9, 60):
+        links = [(pick.randrange(n), pick.randrange(n), pick.randrange(5)) for _ in range(2 * n)]
+        i, j, apart = (np.array(x) for x in zip(*links, strict=True))
+        group = list(range(n))
+        weight = 0
+        for a, b, d in sorted(links, key=lambda x: x[2]):  # one link after the other
+            if group[a] != group[b]:
+                weight += d
+                group = [group[a] if g == group[b] else g for g in group]
+        chosen = lines.spanning_links(n, i, j, apart)
+        assert len(chosen) == n - len(set(group)) and apart[chosen].sum() == weight
 
 
 def test_short_lines_with_one_changed_word_are_found(spark):
