@@ -25,15 +25,24 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return docs.filter(language.identify(F.col("text"), known)["accepted"])
 
 
+def _new_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front as long as ``docs`` has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that occur earlier in the corpus; documents of which nothing is left go."""
-    found = lines.repeated_lines(docs).filter(F.size("repeated") > 0) \
-        .select(F.col("doc_id").alias("_id"), "n_lines", "repeated")
-    joined = docs.join(found, F.col("doc_id") == F.col("_id"), "left") \
-        .filter("_id is null or size(repeated) < n_lines")
-    text = F.when(F.col("_id").isNull(), F.col("text")).otherwise(lines.without_lines(F.col("text"), F.col("repeated")))
-    return joined.select(*[docs[c] for c in docs.columns if c not in ("text", "n_chars")],
-                         text.alias("text"), F.length(text).cast("long").alias("n_chars")).select(*docs.columns)
+    found, key = _new_name(docs, "found"), _new_name(docs, "key")
+    cut = lines.repeated_lines(docs).filter(F.size("repeated") > 0) \
+        .select(F.col("doc_id").alias(key), F.struct("n_lines", "repeated").alias(found))
+    gone = F.col(f"{found}.repeated")
+    kept = docs.join(cut, F.col("doc_id") == F.col(key), "left") \
+        .filter(F.col(found).isNull() | (F.size(gone) < F.col(f"{found}.n_lines")))
+    text = F.when(F.col(found).isNull(), F.col("text")).otherwise(lines.without_lines(F.col("text"), gone))
+    return _with_text(kept, text).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,15 +53,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages out of contaminated documents; drop those that mostly consist of them."""
     items = decontaminate.benchmark_items(spark.read.parquet(table_path(sf_dir, "benchmark")))
-    found = docs.withColumn("_found", decontaminate.find_benchmark(F.col("text"), items))
-    kept = found.filter("_found.n_hit = 0 or 2 * _found.n_hit < _found.n_words")
-    return _with_text(kept, F.coalesce("_found.cleaned", "text")).select(*docs.columns)
+    found = _new_name(docs, "found")
+    searched = docs.withColumn(found, decontaminate.find_benchmark(F.col("text"), items))
+    kept = searched.filter(f"{found}.n_hit = 0 or 2 * {found}.n_hit < {found}.n_words")
+    return _with_text(kept, F.coalesce(f"{found}.cleaned", "text")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the final mix, with ``repeats``: how often training reads each."""
+    """The documents of the final mix, with ``repeats``: how often training reads each (a column of that name is replaced)."""
     reads = queries.mixed_sources(docs).filter("repeats > 0").select("doc_id", "repeats")
-    return docs.join(reads, "doc_id").select(*docs.columns, "repeats")
+    others = [c for c in docs.columns if c.lower() != "repeats"]
+    return docs.select(*others).join(reads, "doc_id").select(*others, "repeats")
 
 
 STAGES = [
