@@ -20,6 +20,7 @@ from shoprec.operators import similarity as S
 from shoprec.operators.parsing import parse_access_lines
 from shoprec.operators.preferences import finish_weighted_rating, weighted_rating_sums
 from shoprec.operators.reports import file_day
+from shoprec.plans.daily import add_new_days
 from shoprec.session import scratch_path
 from shoprec.sources.store import FolderStore
 from shoprec.sources.tables import read_table
@@ -50,32 +51,22 @@ def _lines_with_day(spark, data_dir):
     return lines.withColumn("_day", file_day(F.col("log_file")))
 
 
-def merge_log_days(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Add the sums of arrival days that the store does not hold yet; return the merged sums.
+def merge_log_days(lines: DataFrame, path: str) -> DataFrame:
+    """Add the sums of arrival days that the table at ``path`` does not hold yet; return the merged sums.
 
-    The store keeps one small table of exact (user, item) sums per arrival
-    day.  Only lines of new days are parsed, and a run stopped midway writes
-    its days again, so reruns change nothing.  Lines whose file name carries
-    no date count as one day.  Returns (user_id, item_id, wsum, rated).
+    The table keeps exact (user, item) sums per arrival day.  Only lines of new
+    days are parsed, and reruns change nothing.  Returns (user_id, item_id,
+    wsum, rated).
     """
-    store = FolderStore(spark, root)
-    label = F.coalesce(F.date_format("_day", "yyyy-MM-dd"), F.lit("undated"))
-    new = lines.withColumn("_day", label)
-    if store.exists("daily"):
-        new = new.join(store.read("daily").select(F.substring("day", 2, 20).alias("_day")).distinct(), "_day", "left_anti")
-    parsed = parse_access_lines(new, keep=("line_id", "_day"))
-    sums, _ = weighted_rating_sums(parsed.withColumnRenamed("_day", "day"), group_extra=("day",))
-    # Only the partitions of the new days are replaced.  The letter keeps days text when they are read back.
-    (sums.withColumn("day", F.concat(F.lit("d"), "day")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic" if store.exists("daily") else "static")
-     .partitionBy("day").parquet(store.path("daily")))
-    return store.read("daily").groupBy(*KEYS).agg(F.sum("wsum").alias("wsum"), F.sum("rated").alias("rated"))
+    daily = add_new_days(lines, path, lambda new: weighted_rating_sums(
+        parse_access_lines(new, keep=("line_id", "arrival")), group_extra=("arrival",))[0])
+    return daily.groupBy(*KEYS).agg(F.sum("wsum").alias("wsum"), F.sum("rated").alias("rated"))
 
 
 def incremental_weighted_ratings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Weighted preferences built by merging one log day at a time."""
     root = root or scratch_path(spark, "incremental-weighted")
-    sums = merge_log_days(spark, _lines_with_day(spark, data_dir), root)
+    sums = merge_log_days(read_table(spark, data_dir, "access_lines"), f"{root}/daily")
     return sums.select("user_id", "item_id",
                        finish_weighted_rating(F.col("wsum"), weight_scale()).alias("weighted_rating"))
 
@@ -86,33 +77,36 @@ def _similarity_from(multiplicity_pairs: DataFrame, sums: DataFrame) -> DataFram
     return S.score_pairs(multiplicity_pairs, S.weighted_item_stats(weighted))
 
 
-def refresh_similarity(spark: SparkSession, store: FolderStore, new_ratings: DataFrame,
-                       new_lines: DataFrame, min_score: float, min_pairs: int, k: int) -> None:
-    """Fold new ratings and log lines into the stored tables and re-derive neighbours."""
-    old_k = store.read("rating_multiplicity")
+def refresh_similarity(before: FolderStore, after: FolderStore, new_ratings: DataFrame, new_lines: DataFrame,
+                       min_score: float, min_pairs: int, k: int) -> None:
+    """Fold new ratings and log lines into the tables of ``before`` and write the result to ``after``.
+
+    ``before`` stays as it is and the neighbours are written last, so a run
+    that was stopped is repeated from the same start; a finished one is kept.
+    """
+    if after.exists("neighbours"):
+        return
+    old_k = before.read("rating_multiplicity")
     delta_k = S.rating_multiplicity(new_ratings)
-    new_k = _null_safe_merge(old_k, delta_k, KEYS, ["k"])
+    after.replace("rating_multiplicity", _null_safe_merge(old_k, delta_k, KEYS, ["k"]))
     affected = delta_k.select("user_id").distinct()
-    before = S.pair_counts_from_multiplicity(old_k.join(affected, "user_id", "left_semi"))
-    after = S.pair_counts_from_multiplicity(new_k.join(affected, "user_id", "left_semi"))
-    delta_pairs = after.select("item1", "item2", "pair_rows").unionByName(
-        before.select("item1", "item2", (-F.col("pair_rows")).alias("pair_rows")))
-    pairs = (store.read("pair_counts").unionByName(delta_pairs)
-             .groupBy("item1", "item2").agg(F.sum("pair_rows").alias("pair_rows"))
-             .filter(F.col("pair_rows") > 0))
+    earlier = S.pair_counts_from_multiplicity(old_k.join(affected, "user_id", "left_semi"))
+    now = S.pair_counts_from_multiplicity(after.read("rating_multiplicity").join(affected, "user_id", "left_semi"))
+    delta_pairs = now.select("item1", "item2", "pair_rows").unionByName(
+        earlier.select("item1", "item2", (-F.col("pair_rows")).alias("pair_rows")))
+    after.replace("pair_counts", before.read("pair_counts").unionByName(delta_pairs)
+                  .groupBy("item1", "item2").agg(F.sum("pair_rows").alias("pair_rows")).filter(F.col("pair_rows") > 0))
     day_sums, _ = weighted_rating_sums(parse_access_lines(new_lines))
-    sums = _merge_weighted(store.read("weighted_sums"), day_sums)
-    store.replace("rating_multiplicity_next", new_k)
-    store.replace("pair_counts_next", pairs)
-    store.replace("weighted_sums_next", sums)
-    for name in ("rating_multiplicity", "pair_counts", "weighted_sums"):
-        store.replace(name, store.read(f"{name}_next"))
-    sim = _similarity_from(store.read("pair_counts"), store.read("weighted_sums"))
-    store.replace("similarity", sim)
+    after.replace("weighted_sums", _merge_weighted(before.read("weighted_sums"), day_sums))
+    _derive_neighbours(after, min_score, min_pairs, k)
+
+
+def _derive_neighbours(store: FolderStore, min_score: float, min_pairs: int, k: int) -> None:
+    store.replace("similarity", _similarity_from(store.read("pair_counts"), store.read("weighted_sums")))
     store.replace("neighbours", N.top_k_neighbors(store.read("similarity"), min_score, min_pairs, k))
 
 
-def build_similarity(spark: SparkSession, store: FolderStore, ratings: DataFrame, lines: DataFrame,
+def build_similarity(store: FolderStore, ratings: DataFrame, lines: DataFrame,
                      min_score: float, min_pairs: int, k: int) -> None:
     """Store the tables of a first, full computation."""
     store.replace("rating_multiplicity", S.rating_multiplicity(ratings))
@@ -120,26 +114,25 @@ def build_similarity(spark: SparkSession, store: FolderStore, ratings: DataFrame
                   .select("item1", "item2", "pair_rows"))
     sums, _ = weighted_rating_sums(parse_access_lines(lines))
     store.replace("weighted_sums", sums)
-    store.replace("similarity", _similarity_from(store.read("pair_counts"), store.read("weighted_sums")))
-    store.replace("neighbours", N.top_k_neighbors(store.read("similarity"), min_score, min_pairs, k))
+    _derive_neighbours(store, min_score, min_pairs, k)
 
 
 def incremental_similarity_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
                                    first_days: int = 14, min_score: float = N.DEFAULT_MIN_SCORE,
                                    min_pairs: int = N.DEFAULT_MIN_PAIRS, k: int = N.DEFAULT_K) -> DataFrame:
-    """Similarity and neighbours from the first days, then refreshed with the rest."""
-    store = FolderStore(spark, root or scratch_path(spark, "incremental-similarity"))
+    """Similarity and neighbours from the first days, then refreshed with the rest (without dated lines, all at once)."""
+    root = root or scratch_path(spark, "incremental-similarity")
+    first, second = FolderStore(spark, f"{root}/first"), FolderStore(spark, f"{root}/second")
     lines = _lines_with_day(spark, data_dir)
     ratings = read_table(spark, data_dir, "ratings")
     start = lines.agg(F.min("_day")).first()[0]
-    cutoff = start + timedelta(days=first_days)
-    early_r = F.col("rated_on").isNull() | (F.col("rated_on") < F.lit(cutoff))
-    early_l = F.col("_day").isNull() | (F.col("_day") < F.lit(cutoff))
-    build_similarity(spark, store, ratings.filter(early_r), lines.filter(early_l).drop("_day"),
-                     min_score, min_pairs, k)
-    refresh_similarity(spark, store, ratings.filter(~early_r), lines.filter(~early_l).drop("_day"),
+    cutoff = F.lit(start + timedelta(days=first_days) if start else None).cast("date")
+    early = lambda day: F.coalesce(F.col(day) < cutoff, F.lit(True))
+    if not first.exists("neighbours"):
+        build_similarity(first, ratings.filter(early("rated_on")), lines.filter(early("_day")).drop("_day"), min_score, min_pairs, k)
+    refresh_similarity(first, second, ratings.filter(~early("rated_on")), lines.filter(~early("_day")).drop("_day"),
                        min_score, min_pairs, k)
-    return store.read("neighbours").select("item_id", "rec1", "rec2", "rec3", "rec4")
+    return second.read("neighbours").select("item_id", "rec1", "rec2", "rec3", "rec4")
 
 
 def _sql():

@@ -134,6 +134,8 @@ def als_recommendations(spark: SparkSession, data_dir: str, seed: int = 42, rank
     """Each trained shopper's top ten unseen products (one product per shopper held out)."""
     train, _ = split_holdout(implicit_preferences(spark, data_dir), seed)
     train = materialize(train.select("user_id", "item_id", "weighted_rating"), "als-train")
+    if train.isEmpty():  # nothing to learn from
+        return spark.createDataFrame([], "user_id long, rank int, item_id long, score double")
     model, users, items = train_als(train, rank, reg, alpha, iterations, seed)
     return recommend_unseen(model, train, users, items)
 
@@ -142,6 +144,8 @@ def als_item_factors(spark: SparkSession, data_dir: str, seed: int = 42, rank: i
                      reg: float = 1.0, alpha: float = 2.0, iterations: int = 10) -> DataFrame:
     """Latent factor vector per product, learned from all implicit preferences."""
     prefs = materialize(implicit_preferences(spark, data_dir), "als-train")
+    if prefs.isEmpty():
+        return spark.createDataFrame([], "item_id long, factors array<float>")
     model, _, items = train_als(prefs, rank, reg, alpha, iterations, seed)
     return model.itemFactors.join(items, model.itemFactors["id"] == items["i"]).select(
         "item_id", F.col("features").alias("factors"))
