@@ -5,8 +5,27 @@ from __future__ import annotations
 from collections.abc import Hashable, Sequence
 
 
+def shared_start(a: Sequence[Hashable], b: Sequence[Hashable]) -> int:
+    """How many items both sequences begin with alike; halving compares whole slices at a time."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def common_length(a: Sequence[Hashable], b: Sequence[Hashable]) -> int:
-    """Length of the longest common subsequence, by bit-parallel dynamic programming."""
+    """Length of the longest common subsequence, by bit-parallel dynamic programming between equal ends."""
+    start = shared_start(a, b)
+    a, b = a[start:], b[start:]
+    end = shared_start(a[::-1], b[::-1])
+    return start + end + _common_between(a[:len(a) - end], b[:len(b) - end])
+
+
+def _common_between(a: Sequence[Hashable], b: Sequence[Hashable]) -> int:
     where: dict[Hashable, int] = {}
     for i, item in enumerate(a):
         where[item] = where.get(item, 0) | 1 << i

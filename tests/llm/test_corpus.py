@@ -121,6 +121,19 @@ def test_similar_lines_of_any_length_are_found(spark, change, least):
     assert len(want) > 80 and got <= want and len(got) >= least * len(want)
 
 
+def test_common_length_equals_the_plain_recursion():
+    pick = random.Random(8)
+    for _ in range(500):
+        a = pick.choices("abc", k=pick.randrange(14))
+        b = [pick.choice("abcd") if pick.random() < 0.2 else x for x in a] + pick.choices("abc", k=pick.randrange(3))
+        row = [0] * (len(b) + 1)
+        for x in a:
+            diagonal = 0
+            for j, y in enumerate(b, 1):
+                diagonal, row[j] = row[j], diagonal + 1 if x == y else max(row[j], row[j - 1])
+        assert common_length(a, b) == row[-1]
+
+
 def test_links_of_a_bucket_span_its_groups():
     pick = random.Random(4)
     for n in (2, 9, 60):
