@@ -2,13 +2,12 @@
 
 Word and word-pair counts get Good-Turing discounts; what they leave goes to
 unseen successors through back-off weights that make every distribution sum to
-one.  Counts are stored as tables keyed by hash.
+one.  Every word and every adjacent pair of the corpus is counted; the counts
+are stored as tables keyed by hash.
 
-Words that make up ``FREQUENT`` of all tokens or more number at most
-``1 / FREQUENT``, so each task holds their counts.  Pairs are modelled between
-such words; any other word is scored by its own count.  As frequent words and
-pairs are looked up in memory, no key of the shuffled lookups has more than
-that share of all tokens.
+Words and pairs that make up ``FREQUENT`` of all tokens or more number at most
+``1 / FREQUENT``, so each task holds a copy of their facts.  That copy changes
+no result: it keeps heavy keys out of the shuffled lookups.
 """
 
 from __future__ import annotations
@@ -18,10 +17,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoprec.llm.words import hash_words, text_parts
+from shoprec.llm.words import hash_words, mix, text_parts
 from shoprec.session import materialize
 
 FREQUENT = 1e-5
@@ -65,23 +64,19 @@ def tokenize(texts: pa.Array) -> Tokens:
 
 @dataclass
 class Frequent:
-    """What every task holds: frequent words and pairs, sorted by key (the begin mark is a word too)."""
+    """Facts that every task holds, sorted by key (the begin mark is a word too)."""
 
     words: np.ndarray
     score: np.ndarray  # log10 probability of the word alone
     base: np.ndarray  # log10(count + 1)
-    backoff: np.ndarray | None = None  # log10 back-off weight after the word
-    pairs: np.ndarray | None = None
-    gain: np.ndarray | None = None  # log10 of the pair's probability over its backed-off one
+    backoff: np.ndarray  # log10 back-off weight after the word
+    pairs: np.ndarray  # index of the word before times the number of words, plus index of the word
+    gain: np.ndarray  # log10 of the pair's probability over its backed-off one
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Index of each word, -1 if it is not frequent."""
-        return _find(self.words, keys)
-
-    def pair_keys(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(word index, index of the word before, pair key or -1) of each token."""
-        word, before = self.find(tokens.key), self.find(tokens.before)
-        return word, before, np.where((word >= 0) & (before >= 0), 2 * (before * len(self.words) + word), -1)
+    def find(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """(index of the word, index of its pair) of each token, -1 where it is not held."""
+        word, before = _find(self.words, tokens.key), _find(self.words, tokens.before)
+        return word, _find(self.pairs, np.where((word >= 0) & (before >= 0), before * len(self.words) + word, -1))
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -91,14 +86,20 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
-def _count(texts: DataFrame, keys_of) -> DataFrame:
-    """(key, n) over all texts; each part is counted before the shuffle."""
+def _count(texts: DataFrame, **columns: str) -> DataFrame:
+    """How often each combination of token fields occurs (``name=field``), as ``n``; each part is counted before the shuffle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_parts(batch.column(0), 16 << 20):
-                keys, n = np.unique(keys_of(tokenize(part)), return_counts=True)
-                yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
-    return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+                tokens = tokenize(part)
+                fields = [getattr(tokens, field) for field in columns.values()]
+                both = fields[0]
+                for other in fields[1:]:
+                    both = mix(both) + other
+                _, at, n = np.unique(both, return_index=True, return_counts=True)
+                yield pa.record_batch([*(pa.array(f[at].view(np.int64)) for f in fields), pa.array(n)], names=[*columns, "n"])
+    schema = ", ".join(f"{name} long" for name in [*columns, "n"])
+    return texts.mapInArrow(run, schema).groupBy(*columns).agg(F.sum("n").alias("n"))
 
 
 def _numbers_by_count(counts: DataFrame) -> tuple[int, int, dict[int, int]]:
@@ -108,6 +109,18 @@ def _numbers_by_count(counts: DataFrame) -> tuple[int, int, dict[int, int]]:
     return sum(r["total"] for r in rows), sum(r["keys"] for r in rows), {r["r"]: r["keys"] for r in rows}
 
 
+def _with_facts(rows: DataFrame, words: DataFrame, on: str) -> DataFrame:
+    """Join facts of the word in ``on``: a broadcast for the frequent ones, so that no key of the shuffled join is heavy."""
+    words = words.withColumnRenamed("key", on)
+    frequent, rare = words.filter("frequent").drop("frequent"), words.filter("not frequent").drop("frequent")
+    return rows.join(F.broadcast(frequent), on).unionByName(
+        rows.join(F.broadcast(frequent.select(on)), on, "left_anti").join(rare, on))
+
+
+def _pair_key() -> Column:
+    return F.xxhash64("before", "word").bitwiseAND(F.lit(-2))
+
+
 @dataclass
 class KatzModel:
     """``facts`` holds (key, known, base, gain) of all words and pairs that tasks do not hold themselves."""
@@ -119,50 +132,53 @@ class KatzModel:
     vocabulary: int
 
 
-def train(docs: DataFrame, text: str = "text") -> KatzModel:
-    """Count words and pairs of whole texts (null: only an end token) and weigh them."""
-    spark = docs.sparkSession
+def train(docs: DataFrame, text: str = "text", frequent: float = FREQUENT) -> KatzModel:
+    """Count words and pairs of whole texts (null: only an end token) and weigh them.
+
+    ``frequent`` is the share of all tokens from which tasks hold a word or pair in memory.
+    """
     texts = docs.select(F.col(text).alias("text"))
-    words = materialize(_count(texts, lambda t: t.key), "word-counts")
-    total, vocabulary, by_count = _numbers_by_count(words)
+    counts = materialize(_count(texts, key="key"), "word-counts")
+    total, vocabulary, by_count = _numbers_by_count(counts)
     factors = discounts(by_count)
     new = max(by_count.get(1, 0), 1) / (total + 1)  # probability of meeting a new word
     mass = total - sum((1 - factors[r]) * r * by_count.get(r, 0) for r in range(1, DISCOUNTED + 1))
-    factor = lambda n, by: F.element_at(F.array(*map(F.lit, by)), F.least(n, F.lit(DISCOUNTED + 1)).cast("int") + 1)
-    weighed = words.select("key", "n", (factor(F.col("n"), factors) * F.col("n") * ((1 - new) / max(mass, 1e-9))).alias("p"))
-
-    often = sorted(((r["key"] % (1 << 64), r["n"], r["p"]) for r in weighed.filter(F.col("n") >= FREQUENT * total).collect()))
-    ends = next((n for key, n, _ in often if key == END), 0) or words.filter(F.col("key") == 1).agg(F.sum("n")).first()[0] or 0
-    often = sorted([*often, (int(BEGIN), ends, 1.0)])
-    n_words = len(often)
-    held = Frequent(np.array([k for k, _, _ in often], np.uint64), np.log10([p for _, _, p in often]),
-                    np.log10([n + 1 for _, n, _ in often]))
-
-    pairs = materialize(_count(texts, lambda t: (k := held.pair_keys(t)[2])[k >= 0]), "pair-counts")
-    pair_factors = discounts(_numbers_by_count(pairs)[2])
-    table = spark.createDataFrame([(i, float(n), float(p)) for i, (_, n, p) in enumerate(often)], "i int, n double, p double")
-    half = F.shiftright("key", 1)
-    successors = pairs.select("key", "n", F.expr(f"cast(shiftright(key, 1) div {n_words} as int)").alias("before"),
-                              (half % n_words).cast("int").alias("word"))
-    seen = (successors.join(F.broadcast(table.select(F.col("i").alias("word"), "p")), "word")
-            .join(F.broadcast(table.select(F.col("i").alias("before"), F.col("n").alias("times"))), "before")
-            # One more than the count keeps something for unseen successors in any case.
-            .withColumn("q", factor(F.col("n"), pair_factors) * F.col("n") / (F.col("times") + 1)))
-    backoff = np.zeros(n_words)
-    for r in seen.groupBy("before").agg(F.sum("q").alias("q"), F.sum("p").alias("p")).collect():
-        backoff[r["before"]] = np.log10((1 - r["q"]) / (1 - r["p"]))
-    held.backoff = backoff
-    after = spark.createDataFrame(list(enumerate(backoff.tolist())), "before int, backoff double")
-    gains = seen.join(F.broadcast(after), "before").select(
-        "key", "n", (F.log10("q") - F.col("backoff") - F.log10("p")).alias("gain"))
-    top = sorted((r["key"], r["gain"]) for r in gains.filter(F.col("n") >= FREQUENT * total).collect())
-    held.pairs, held.gain = np.array([k for k, _ in top], np.int64), np.array([g for _, g in top])
-
-    rare = F.col("n") < FREQUENT * total
-    facts = weighed.filter(rare).select("key", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"),
-                                        (F.log10("p") - float(np.log10(new))).alias("gain")) \
-        .unionByName(gains.filter(rare).select("key", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "gain"))
-    return KatzModel(held, facts, float(np.log10(new)), total, vocabulary)
+
+    def discounted(by: list[float]) -> Column:
+        return F.element_at(F.array(*map(F.lit, by)), F.least("n", F.lit(DISCOUNTED + 1)).cast("int") + 1) * F.col("n")
+
+    # A text begins as often as one ends.
+    begin = counts.filter(F.col("key") == int(END)).withColumn("key", F.lit(int(BEGIN)).cast("long"))
+    held = (F.col("n") >= frequent * total) | (F.col("key") == int(BEGIN))
+    words = counts.unionByName(begin).select(
+        "key", "n", (discounted(factors) * ((1 - new) / max(mass, 1e-9))).alias("p"), held.alias("frequent"))
+
+    pairs = materialize(_with_facts(_count(texts, before="before", word="key"), words.select("key", "p", "frequent"), "word"),
+                        "pair-counts")
+    kept = discounted(discounts(_numbers_by_count(pairs)[2]))
+    after = pairs.groupBy(F.col("before").alias("key")).agg(F.sum(kept).alias("kept"), F.sum("p").alias("seen"))
+    # One more than the count keeps something for unseen successors in any case; nothing follows an end.
+    left = (1 - F.col("kept") / (F.col("n") + 1)) / (1 - F.col("seen"))
+    words = materialize(words.join(after, "key", "left").select(
+        "key", "n", "p", "frequent", F.coalesce(F.log10(left), F.lit(0.0)).alias("backoff")), "word-facts")
+    gains = _with_facts(pairs, words.select("key", F.col("n").alias("times"), "backoff", "frequent"), "before").select(
+        "before", "word", "n", (F.log10(kept / (F.col("times") + 1)) - F.col("backoff") - F.log10("p")).alias("gain"))
+    gains = materialize(gains, "pair-gains")
+
+    unsigned = lambda key: key % (1 << 64)
+    often = sorted((unsigned(r["key"]), r["n"], r["p"], r["backoff"]) for r in words.filter("frequent").collect())
+    n, p, backoff = np.array([facts for _, *facts in often], float).reshape(-1, 3).T
+    place = {key: i for i, (key, *_) in enumerate(often)}
+    top = sorted((place[unsigned(r["before"])] * len(often) + place[unsigned(r["word"])], r["gain"])
+                 for r in gains.filter(F.col("n") >= frequent * total).collect())
+    facts = words.filter("not frequent").select(
+        "key", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"),
+        (F.log10("p") - float(np.log10(new)) + F.col("backoff")).alias("gain")) \
+        .unionByName(gains.filter(F.col("n") < frequent * total).select(
+            _pair_key().alias("key"), F.lit(0).alias("known"), F.lit(0.0).alias("base"), "gain"))
+    return KatzModel(Frequent(np.array([key for key, *_ in often], np.uint64), np.log10(p), np.log10(n + 1), backoff,
+                              np.array([k for k, _ in top], np.int64), np.array([g for _, g in top], float)),
+                     facts, float(np.log10(new)), total, vocabulary)
 
 
 def score(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -171,43 +187,54 @@ def score(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: str = "t
     ``score`` is the log10 probability under the model and ``base_score`` that
     under add-one word counts.  A null text is empty: only its end is scored.
     Rows that repeat a key are scored together as one document.
+
+    A token adds its word's own score and the back-off weight after that word;
+    where its pair is known, the pair's gain replaces the backed-off score.
     """
     held, unseen = model.frequent, model.unseen
     own = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
+    begin = _find(held.words, np.array([BEGIN]))[0]
+    start = float(held.backoff[begin]) if begin >= 0 else 0.0
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What tasks know themselves: each pair that needs a lookup counts as backed off, each rare word as new."""
+        """What tasks know themselves: other words count as new, other pairs as unseen."""
         for batch in batches:
             at = 0
             for part in text_parts(batch.column("text")):
                 t = tokenize(part)
-                word, before, pair = held.pair_keys(t)
-                common = _find(held.pairs, pair)
+                word, pair = held.find(t)
+                known, paired = word >= 0, pair >= 0
+                base, log_p = np.zeros(len(word)), np.full(len(word), unseen)
+                base[known] = held.base[word[known]]
+                log_p[known] = (held.score + held.backoff)[word[known]]
+                log_p[paired] += held.gain[pair[paired]]
                 total = lambda x: np.bincount(t.text, weights=x, minlength=len(part))
-                log_p = np.where(word >= 0, held.score[word], unseen) + np.where(before >= 0, held.backoff[before], 0.0)
-                if len(held.pairs):
-                    log_p += np.where(common >= 0, held.gain[common], 0.0)
                 yield pa.record_batch([
                     batch.column("doc_id").slice(at, len(part)), pa.array(np.bincount(t.text, minlength=len(part))),
-                    pa.array(total(word >= 0).astype(np.int64)), pa.array(total(np.where(word >= 0, held.base[word], 0.0))),
-                    pa.array(total(log_p))], names=["doc_id", "n_tokens", "known", "base", "score"])
+                    pa.array(total(known).astype(np.int64)), pa.array(total(base)), pa.array(total(log_p) + start)],
+                    names=["doc_id", "n_tokens", "known", "base", "score"])
                 at += len(part)
 
     def lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Words (without a word before) and pairs to look up."""
         for batch in batches:
             at = 0
             for part in text_parts(batch.column("text")):
                 t = tokenize(part)
-                word, _, pair = held.pair_keys(t)
-                asked = np.where(word < 0, t.key.view(np.int64), np.where(_find(held.pairs, pair) < 0, pair, -2))
-                wanted = np.flatnonzero((word < 0) | (asked >= 0))
+                word, pair = held.find(t)
+                words, pairs = np.flatnonzero(word < 0), np.flatnonzero(pair < 0)
+                wanted = np.concatenate([words, pairs])
+                before = np.concatenate([np.zeros(len(words), np.uint64), t.before[pairs]])
                 yield pa.record_batch([batch.column("doc_id").slice(at, len(part)).take(pa.array(t.text[wanted])),
-                                       pa.array(asked[wanted])], names=["doc_id", "key"])
+                                       pa.array(before.view(np.int64)), pa.array(t.key[wanted].view(np.int64))],
+                                      names=["doc_id", "before", "word"])
                 at += len(part)
 
     kind = dict(own.dtypes)["doc_id"]
     known = own.mapInArrow(local, f"doc_id {kind}, n_tokens long, known long, base double, score double")
-    found = own.mapInArrow(lookups, f"doc_id {kind}, key long").join(model.facts, "key").groupBy("doc_id").agg(
+    asked = own.mapInArrow(lookups, f"doc_id {kind}, before long, word long").select(
+        "doc_id", F.when(F.col("before") == 0, F.col("word")).otherwise(_pair_key()).alias("key"))
+    found = asked.join(model.facts, "key").groupBy("doc_id").agg(
         F.lit(0).cast("long").alias("n_tokens"), F.sum("known").alias("known"), F.sum("base").alias("base"),
         F.sum("gain").alias("score"))
     each = float(np.log10(model.tokens + model.vocabulary + 1))

@@ -1,7 +1,9 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, odd rows included."""
 
 import hashlib
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -191,20 +193,40 @@ def test_benchmark_windows_equal_brute_force(spark):
     assert got[1].b.cleaned == "a b" and got[2].b.cleaned is None
 
 
-def test_language_model_is_normalised_and_beats_word_counts(spark):
-    texts = [" ".join(WORDS[(s + i) % 50] for i in range(40)) for s in range(60)] + [None, ""]
-    model = katz.train(documents(spark, texts))
-    rows = katz.score(documents(spark, [*texts[:20], "never seen", None]), model).collect()
-    assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
-    # After any frequent word, all known words, the end and "unseen" together have probability one.
-    held = model.frequent
-    gains = dict(zip(held.pairs.tolist(), held.gain.tolist(), strict=True))
-    for before in range(3):
-        total = 10 ** (model.unseen + held.backoff[before])
-        for word, key in enumerate(held.words.tolist()):
-            if key != int(katz.BEGIN):
-                total += 10 ** (held.score[word] + held.backoff[before] + gains.get(2 * (before * len(held.words) + word), 0.0))
-        assert total == pytest.approx(1.0)
+def plain_language_model(texts):
+    """Score of a text and the probabilities after a word, from plain dictionaries of all words and pairs."""
+    runs = [["<", *(t or "").lower().split(), ">"] for t in texts]
+    words = Counter(w for run in runs for w in run[1:])
+    pairs = Counter(p for run in runs for p in zip(run, run[1:]))
+    total, times = sum(words.values()), words | {"<": len(texts)}
+    kept = lambda counts: (lambda d: {k: n * d[min(n, 6)] for k, n in counts.items()})(katz.discounts(Counter(counts.values())))
+    new = max(Counter(words.values())[1], 1) / (total + 1)
+    own = kept(words)
+    alone = {w: v * (1 - new) / sum(own.values()) for w, v in own.items()}
+    paired = {(a, b): v / (times[a] + 1) for (a, b), v in kept(pairs).items()}
+    left = {a: (1 - sum(q for (x, _), q in paired.items() if x == a)) / (1 - sum(alone[b] for x, b in paired if x == a))
+            for a in {a for a, _ in paired}}
+    chance = lambda a, b: paired.get((a, b)) or left.get(a, 1.0) * alone.get(b, new)
+
+    def score(value):
+        run = ["<", *(value or "").lower().split(), ">"]
+        return (len(run) - 1, sum(w in words for w in run[1:]), sum(math.log10((words[w] + 1) / (total + len(words) + 1)) for w in run[1:]),
+                sum(math.log10(chance(*p)) for p in zip(run, run[1:])))
+    return score, lambda a: sum(chance(a, b) for b in words) + left.get(a, 1.0) * new
+
+
+@pytest.mark.parametrize("frequent", [katz.FREQUENT, 0.004, 1.0])
+def test_language_model_equals_plain_counts_whatever_tasks_hold(spark, frequent):
+    texts = [" ".join(random.Random(s).choices(WORDS[:200], weights=range(200, 0, -1), k=40)) for s in range(60)] + [None, "", "A a\tÉ"]
+    tried = [*texts[:20], "never seen", None, f"{WORDS[0]} unknown {WORDS[1]}", "a A a"]
+    plain, total_after = plain_language_model(texts)
+    assert all(total_after(w) == pytest.approx(1.0) for w in ["<", *WORDS[:20]])
+    model = katz.train(documents(spark, texts), frequent=frequent)
+    got = {r.doc_id: r for r in katz.score(documents(spark, tried), model).collect()}
+    for i, value in enumerate(tried):
+        assert (got[i].n_tokens, got[i].n_known, got[i].base_score, got[i].score) == pytest.approx(plain(value)), value
+    nothing = katz.train(documents(spark, texts).limit(0))
+    assert katz.score(documents(spark, ["a b", None]), nothing).count() == 2
 
 
 def test_mix_meets_quotas_and_repeats_only_when_needed(spark):
