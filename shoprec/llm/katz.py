@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from shoprec.session import materialize
 
 FREQUENT = 1e-5
 DISCOUNTED = 5  # counts up to here are discounted
+PASSES = 4  # lookups are made in this many passes, so that only a part of them is on disk at a time; a power of two
 # Word keys are odd and pair keys even, so one table holds the facts of both.
 END = np.uint64(1)
 BEGIN = np.uint64(3)
@@ -121,9 +123,14 @@ def _pair_key() -> Column:
     return F.xxhash64("before", "word").bitwiseAND(F.lit(-2))
 
 
+def _pass_of(key: Column) -> Column:
+    """The pass that looks up a word, or a pair given as the exclusive or of its words."""
+    return F.shiftright(key, 1).bitwiseAND(F.lit(PASSES - 1)).alias("pass")
+
+
 @dataclass
 class KatzModel:
-    """``facts`` holds (key, known, base, gain) of all words and pairs that tasks do not hold themselves."""
+    """``facts`` holds (key, pass, known, base, gain) of all words and pairs that tasks do not hold themselves."""
 
     frequent: Frequent
     facts: DataFrame
@@ -163,7 +170,6 @@ def train(docs: DataFrame, text: str = "text", frequent: float = FREQUENT) -> Ka
         "key", "n", "p", "frequent", F.coalesce(F.log10(left), F.lit(0.0)).alias("backoff")), "word-facts")
     gains = _with_facts(pairs, words.select("key", F.col("n").alias("times"), "backoff", "frequent"), "before").select(
         "before", "word", "n", (F.log10(kept / (F.col("times") + 1)) - F.col("backoff") - F.log10("p")).alias("gain"))
-    gains = materialize(gains, "pair-gains")
 
     unsigned = lambda key: key % (1 << 64)
     often = sorted((unsigned(r["key"]), r["n"], r["p"], r["backoff"]) for r in words.filter("frequent").collect())
@@ -172,10 +178,10 @@ def train(docs: DataFrame, text: str = "text", frequent: float = FREQUENT) -> Ka
     top = sorted((place[unsigned(r["before"])] * len(often) + place[unsigned(r["word"])], r["gain"])
                  for r in gains.filter(F.col("n") >= frequent * total).collect())
     facts = words.filter("not frequent").select(
-        "key", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"),
+        "key", _pass_of(F.col("key")), F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"),
         (F.log10("p") - float(np.log10(new)) + F.col("backoff")).alias("gain")) \
         .unionByName(gains.filter(F.col("n") < frequent * total).select(
-            _pair_key().alias("key"), F.lit(0).alias("known"), F.lit(0.0).alias("base"), "gain"))
+            _pair_key().alias("key"), _pass_of(F.col("before").bitwiseXOR(F.col("word"))), F.lit(0).alias("known"), F.lit(0.0).alias("base"), "gain"))
     return KatzModel(Frequent(np.array([key for key, *_ in often], np.uint64), np.log10(p), np.log10(n + 1), backoff,
                               np.array([k for k, _ in top], np.int64), np.array([g for _, g in top], float)),
                      facts, float(np.log10(new)), total, vocabulary)
@@ -215,14 +221,15 @@ def score(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: str = "t
                     names=["doc_id", "n_tokens", "known", "base", "score"])
                 at += len(part)
 
-    def lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Words (without a word before) and pairs to look up."""
+    def lookups(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
+        """Words (without a word before) and pairs to look up in a pass."""
+        due = lambda keys: (keys >> np.uint64(1)) & np.uint64(PASSES - 1) == turn
         for batch in batches:
             at = 0
             for part in text_parts(batch.column("text")):
                 t = tokenize(part)
                 word, pair = held.find(t)
-                words, pairs = np.flatnonzero(word < 0), np.flatnonzero(pair < 0)
+                words, pairs = np.flatnonzero((word < 0) & due(t.key)), np.flatnonzero((pair < 0) & due(t.before ^ t.key))
                 wanted = np.concatenate([words, pairs])
                 before = np.concatenate([np.zeros(len(words), np.uint64), t.before[pairs]])
                 yield pa.record_batch([batch.column("doc_id").slice(at, len(part)).take(pa.array(t.text[wanted])),
@@ -232,11 +239,13 @@ def score(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: str = "t
 
     kind = dict(own.dtypes)["doc_id"]
     known = own.mapInArrow(local, f"doc_id {kind}, n_tokens long, known long, base double, score double")
-    asked = own.mapInArrow(lookups, f"doc_id {kind}, before long, word long").select(
-        "doc_id", F.when(F.col("before") == 0, F.col("word")).otherwise(_pair_key()).alias("key"))
-    found = asked.join(model.facts, "key").groupBy("doc_id").agg(
-        F.lit(0).cast("long").alias("n_tokens"), F.sum("known").alias("known"), F.sum("base").alias("base"),
-        F.sum("gain").alias("score"))
+    for turn in range(PASSES):
+        asked = own.mapInArrow(partial(lookups, turn=turn), f"doc_id {kind}, before long, word long").select(
+            "doc_id", F.when(F.col("before") == 0, F.col("word")).otherwise(_pair_key()).alias("key"))
+        found = asked.join(model.facts.filter(F.col("pass") == turn), "key").groupBy("doc_id").agg(
+            F.lit(0).cast("long").alias("n_tokens"), F.sum("known").alias("known"), F.sum("base").alias("base"),
+            F.sum("gain").alias("score"))
+        known = known.unionByName(materialize(found, "model-lookups"))
     each = float(np.log10(model.tokens + model.vocabulary + 1))
     return known.unionByName(found).groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
