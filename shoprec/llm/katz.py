@@ -247,6 +247,6 @@ def score(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: str = "t
             F.sum("gain").alias("score"))
         known = known.unionByName(materialize(found, "model-lookups"))
     each = float(np.log10(model.tokens + model.vocabulary + 1))
-    return known.unionByName(found).groupBy("doc_id").agg(
+    return known.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
         (F.sum("base") - F.sum("n_tokens") * each).alias("base_score"), F.sum("score").alias("score"))
