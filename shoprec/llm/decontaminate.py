@@ -12,10 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoprec.llm.words import ALNUM_WORDS, hash_words, struct_array, text_bytes, text_udf, word_starts
+from shoprec.llm.words import ALNUM_WORDS, hash_words, struct_array, text_bytes, text_parts, word_starts
+from shoprec.session import materialize
 
 WINDOW = 13
-MAX_BENCHMARK_WORDS = 2_000_000
+RESULT = "n_words: long, n_hit: long, items: array<string>, cleaned: string, spans: array<struct<from: long, to: long>>"
+PART_WORDS = 500_000  # benchmark words in one automaton, about 270 MB in a task
 
 
 class SuffixAutomaton:
@@ -115,50 +117,65 @@ class SuffixAutomaton:
         return spans, found
 
 
-def benchmark_items(benchmark: DataFrame, item: str = "item_id", text: str = "text",
-                    max_words: int = MAX_BENCHMARK_WORDS) -> list[tuple[str, list[int]]]:
-    """(item id as text, word hashes) of every benchmark item that has words.
-
-    Every executor holds the automaton, so the benchmark must be small: above
-    ``max_words`` words this raises, and the caller passes it in parts.  Items
-    without id are found too, under an empty id.
-    """
-    words = benchmark.select(F.regexp_count(F.col(text), F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")).alias("n")) \
-        .agg(F.sum("n").alias("n")).first()["n"] or 0
-    if words > max_words:
-        raise ValueError(f"the benchmark has {words} words; pass at most {max_words} at a time")
+def benchmark_items(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> list[tuple[str, list[int]]]:
+    """(item id as text, word hashes) of every benchmark item that has words; items without id get an empty one."""
     rows = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).cast("string").alias("text")).collect()
     hashed = hash_words(pa.array([r["text"] for r in rows], pa.string()), ALNUM_WORDS)
     return [(r["item"] or "", hashed.of(i).tolist()) for i, r in enumerate(rows) if len(hashed.of(i))]
 
 
+def with_benchmark(docs: DataFrame, benchmark: DataFrame, found: str = "found", text: str = "text",
+                   part_words: int = PART_WORDS) -> DataFrame:
+    """``docs`` with the result of :func:`find_benchmark` for the whole benchmark in column ``found``.
+
+    Every task holds an automaton, so a benchmark of more than ``part_words``
+    words is dealt into parts of about that size.  Each part takes one pass over
+    the documents and adds its hits to those of the parts before; the result is
+    that of a single pass.  Items are never cut, so one longer than
+    ``part_words`` makes a larger part.
+    """
+    words = benchmark.select(F.regexp_count(F.col("text"), F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")).alias("n")) \
+        .agg(F.sum("n").alias("n")).first()["n"] or 0
+    parts = max(1, -(-words // part_words))
+    for part in range(parts):
+        items = benchmark_items(benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part))
+        docs = docs.withColumn(found, find_benchmark(F.col(text), items, earlier=F.col(found) if part else None))
+        if part + 1 < parts:  # ends the pass, so that no task holds two automata
+            docs = materialize(docs, "benchmark-pass")
+    return docs
+
+
 def find_benchmark(text: Column, items: list[tuple[str, list[int]]], window: int = WINDOW,
-                   min_coverage: float = 0.05) -> Column:
-    """struct(n_words, n_hit, items, cleaned) of each whole text.
+                   min_coverage: float = 0.05, earlier: Column | None = None) -> Column:
+    """struct(n_words, n_hit, items, cleaned, spans) of each whole text.
 
     ``n_hit`` counts words inside any benchmark window, ``items`` lists the
-    items behind them, sorted.  ``cleaned`` is the text without those words
-    where they make up ``min_coverage`` or more of it, else null (a null text
-    has no words).
+    items behind them, sorted, and ``spans`` the [from, to) word ranges.
+    ``cleaned`` is the text without those words where they make up
+    ``min_coverage`` or more of it, else null (a null text has no words).
+    ``earlier`` is such a result for other items, which this one takes in.
     """
     automaton = SuffixAutomaton(items, window)
     known = np.unique(np.array([w for _, words in items for w in words], dtype=np.uint64))
     shortest = min([window, *(len(words) for _, words in items)])
 
-    def scan(texts: pa.Array) -> pa.Array:
+    def scan(texts: pa.Array, before: pa.Array) -> pa.Array:
         words = hash_words(texts, ALNUM_WORDS)
         data, offsets = text_bytes(texts, ALNUM_WORDS)
         starts = word_starts(data, offsets)
         at = np.minimum(np.searchsorted(known, words.hashes), max(len(known) - 1, 0))
         familiar = known[at] == words.hashes if len(known) else np.zeros(len(at), bool)
-        hits, owners, cleaned = np.zeros(len(words), np.int64), [], []
+        hits, owners, cleaned, ranges = np.zeros(len(words), np.int64), [], [], []
         for i in range(len(words)):
             first, last = words.first[i], words.first[i + 1]
-            spans, found = [], set()
+            known_hits = before[i].as_py() or {"items": [], "spans": []}
+            spans, found = [(s["from"], s["to"]) for s in known_hits["spans"]], set(known_hits["items"])
             for a, b in _runs(familiar[first:last], shortest):
                 own, items_found = automaton.scan(words.hashes[first + a:first + b].tolist())
                 spans += [(a + x, a + y) for x, y in own]
                 found |= items_found
+            spans = _merged(spans)
+            ranges.append([{"from": a, "to": b} for a, b in spans])
             hits[i] = sum(b - a for a, b in spans)
             owners.append(sorted(found))
             cleaned.append(None)
@@ -166,9 +183,28 @@ def find_benchmark(text: Column, items: list[tuple[str, list[int]]], window: int
                 bounds = np.append(starts[first:last], offsets[i + 1]) - offsets[i]
                 cleaned[-1] = _cut(texts[i].as_py().encode(), [(bounds[a], bounds[b]) for a, b in spans])
         return struct_array(n_words=pa.array(np.diff(words.first), pa.int64()), n_hit=pa.array(hits),
-                            items=pa.array(owners, pa.list_(pa.string())), cleaned=pa.array(cleaned, pa.string()))
-
-    return text_udf(scan, "n_words long, n_hit long, items array<string>, cleaned string")(text)
+                            items=pa.array(owners, pa.list_(pa.string())), cleaned=pa.array(cleaned, pa.string()),
+                            spans=pa.array(ranges, pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))))
+
+    @F.arrow_udf(RESULT)
+    def run(texts: pa.Array, before: pa.Array) -> pa.Array:
+        done, at = [], 0
+        for part in text_parts(texts):
+            done.append(scan(part, before.slice(at, len(part))))
+            at += len(part)
+        return pa.concat_arrays(done or [scan(texts, before)])
+
+    return run(text, F.lit(None).cast(f"struct<{RESULT}>") if earlier is None else earlier)
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same words as sorted ranges that do not touch."""
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(spans):
+        if out and a <= out[-1][1]:
+            a, b = out[-1][0], max(b, out.pop()[1])
+        out.append((a, b))
+    return out
 
 
 def _runs(flags: np.ndarray, least: int) -> list[tuple[int, int]]:

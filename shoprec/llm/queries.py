@@ -101,8 +101,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document consists of benchmark passages, and of which items."""
-    items = decontaminate.benchmark_items(spark.read.parquet(table_path(data_dir, "benchmark")))
-    found = _documents(spark, data_dir).select("doc_id", decontaminate.find_benchmark(F.col("text"), items).alias("b"))
+    benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
+    found = decontaminate.with_benchmark(_documents(spark, data_dir).select("doc_id", "text"), benchmark, "b")
     return found.select(
         "doc_id", "b.n_words", "b.n_hit", F.size("b.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("b.items", ","), 256).alias("items_sha256"),

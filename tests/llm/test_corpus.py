@@ -173,12 +173,13 @@ def test_fuzzy_passages_are_found(spark):
     assert common_length("abcde", "xbdez") == 3
 
 
-def test_benchmark_windows_equal_brute_force(spark):
+@pytest.mark.parametrize("part_words", [decontaminate.PART_WORDS, 30])
+def test_benchmark_windows_equal_brute_force(spark, part_words):
     items = [(1, text(40, 11)), (2, text(40, 11)), (3, "short item"), (4, None), (5, text(13, 12))]
     texts = [f"{text(20, 13)}, {items[0][1]}!", "a short\nitem b", f"{text(300, 14)} {' '.join(items[0][1].split()[5:18])}",
              items[4][1], text(12, 12), None, "short items"]
-    known = decontaminate.benchmark_items(spark.createDataFrame(items, "item_id long, text string"))
-    got = documents(spark, texts).select(decontaminate.find_benchmark(F.col("text"), known).alias("b")).collect()
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = decontaminate.with_benchmark(documents(spark, texts), benchmark, "b", part_words=part_words).orderBy("doc_id").collect()
     windows = [(str(i), [t.split()[k:k + 13] for k in range(max(1, len(t.split()) - 12))]) for i, t in items if t]
     for row, value in zip(got, texts, strict=True):
         words = (value or "").replace(",", "").replace("!", "").lower().split()
