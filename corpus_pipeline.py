@@ -52,9 +52,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages out of contaminated documents; drop those that mostly consist of them."""
-    items = decontaminate.benchmark_items(spark.read.parquet(table_path(sf_dir, "benchmark")))
     found = _new_name(docs, "found")
-    searched = docs.withColumn(found, decontaminate.find_benchmark(F.col("text"), items))
+    searched = decontaminate.with_benchmark(docs, spark.read.parquet(table_path(sf_dir, "benchmark")), found)
     kept = searched.filter(f"{found}.n_hit = 0 or 2 * {found}.n_hit < {found}.n_words")
     return _with_text(kept, F.coalesce(f"{found}.cleaned", "text")).select(*docs.columns)
 
