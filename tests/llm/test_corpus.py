@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -265,6 +266,26 @@ def test_quality_fences_follow_the_group(spark):
     assert quality.repeated_words(hash_words(pa.array(["a b c d e f g h x a b c d e f g h"])).hashes) == 16
 
 
+def plain_measures(value):
+    """(words, their letters, symbols, repeated lines, words in repeated windows) by comparing everything with everything."""
+    cut = lambda t: re.findall(r"[^\x20\x09-\x0D]+", t)
+    words, lines_ = cut(value or ""), [x for x in (value or "").split("\n") if cut(x)]
+    windows = [words[i:i + 8] for i in range(len(words) - 7)]
+    repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(8)}
+    return (len(words), sum(map(len, words)), sum(value.count(c) for c in "#*$%&|<>") if value else 0,
+            sum(x in lines_[:i] for i, x in enumerate(lines_)), len(repeated))
+
+
+def test_quality_measures_equal_brute_force(spark):
+    pick = random.Random(21)
+    texts = ["".join(pick.choice(["a", "b", "é#"]) + pick.choice([" ", " ", " ", "\n", "\t", " \n"]) for _ in range(pick.randrange(90)))
+             for _ in range(120)] + [None, "", " \n\n ", "a\u00a0b\u2028c |", "x" * 5000, "a b c d e f g h " * 2]
+    got = documents(spark, texts).select("doc_id", quality.measure(F.col("text")).alias("m")).orderBy("doc_id").collect()
+    for row, value in zip(got, texts, strict=True):
+        m = row.m
+        assert (m.n_words, m.word_chars, m.n_symbols, m.n_dup_lines, m.n_repeat_words) == plain_measures(value), value
+
+
 def test_junk_in_a_tenth_of_a_source_is_rejected(spark):
     # Made-up junk: symbols, and short lines over and over.
     junk = ["#|$ " * 60, "one two\n" * 30]
