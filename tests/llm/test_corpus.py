@@ -152,6 +152,30 @@ def test_links_of_a_bucket_span_its_groups():
         assert len(chosen) == n - len(set(group)) and apart[chosen].sum() == weight
 
 
+def test_unrelated_lines_rarely_meet():
+    """Comparisons must not grow with the square of the corpus: a line meets a few others, out of tens of thousands."""
+    many = [text(40, seed) for seed in range(20000)]
+    entries = lines._entries(np.arange(len(many)), many)
+    met = np.unique(entries["bucket"], return_counts=True)[1].astype(float)
+    assert (met * (met - 1)).sum() < 40 * len(many)
+    assert len(lines.bucket_links(entries)) < len(many) // 100
+
+
+def test_small_and_large_buckets_hold_the_same_groups_together(monkeypatch):
+    similar = [changed(text(60, seed // 6), 30, seed % 6) for seed in range(600)]
+    entries = lines._entries(np.arange(len(similar)), similar)
+
+    def groups():
+        group = np.arange(len(similar))
+        for a, b in lines.bucket_links(entries):
+            group[group == group[a]] = group[b]
+        return {tuple(np.flatnonzero(group == g)) for g in group}
+
+    together = groups()
+    monkeypatch.setattr(lines, "FEW", 1)
+    assert together == groups() and len(together) == 100
+
+
 def test_short_lines_with_one_changed_word_are_found(spark):
     texts = ["international conference proceedings", "international conferense proceedings", "an international conference proceedings",
              "entirely different words", "one", "", None]
