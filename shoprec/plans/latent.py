@@ -72,8 +72,11 @@ PRODUCT_BLOCK = 4096
 
 def _best_of_block(n: int):
     """Arrow UDF: the ``n`` best unseen products of one block for each shopper of another, ties by product id."""
+    pair = pa.struct([("user_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64())])
+
     def best(shoppers: pa.Array, products: pa.Array, seen: pa.Array) -> pa.Array:
-        out = []
+        # Results stay in Arrow: a batch holds many pairs of blocks, and Python objects would take ten times the memory.
+        out, ends = [pa.array([], pair)], [0]
         for row in range(len(shoppers)):
             (users, left), (items, right) = _factors(shoppers[row].values), _factors(products[row].values)
             scores = left @ right.T
@@ -87,9 +90,9 @@ def _best_of_block(n: int):
             who, what = who[order], what[order]
             top = np.arange(len(who)) - np.searchsorted(who, who) < n
             who, what = who[top], what[top]
-            out.append([{"user_id": u, "item_id": i, "score": s} for u, i, s in zip(
-                users[who].tolist(), items[what].tolist(), scores[who, what].tolist(), strict=True)])
-        return pa.array(out, pa.list_(pa.struct([("user_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64())])))
+            out.append(pa.StructArray.from_arrays([pa.array(v) for v in (users[who], items[what], scores[who, what])], fields=list(pair)))
+            ends.append(ends[-1] + len(who))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(out))
 
     return F.arrow_udf(best, "array<struct<user_id long, item_id long, score double>>")
 

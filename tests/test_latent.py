@@ -1,5 +1,9 @@
 """Implicit ALS: unseen products only, ten per shopper, and better than popularity."""
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -35,3 +39,18 @@ def test_item_factors(spark):
     row = f.first()
     assert len(row.factors) == 5
     assert f.count() == L.implicit_preferences(spark, d).select("item_id").distinct().count()
+
+
+def test_scoring_many_blocks_takes_little_memory():
+    """Two hundred pairs of blocks in one batch: a million results, 24 MB as numbers."""
+    rng = np.random.default_rng(1)
+    block = lambda n: [{"id": i, "features": rng.random(4).tolist()} for i in range(n)]
+    kind = pa.list_(pa.struct([("id", pa.int64()), ("features", pa.list_(pa.float32()))]))
+    shoppers, products = (pa.array([block(n)], kind).take(pa.array([0] * 200)) for n in (500, 20))
+    seen = pa.nulls(200, pa.list_(pa.struct([("user_id", pa.int64()), ("item_id", pa.int64())])))
+    tracemalloc.start()
+    best = L._best_of_block(10).func(shoppers, products, seen)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(best) == 200 and len(best[0]) == 5000 and len(best.flatten()) == 1_000_000
+    assert peak < 60 << 20
