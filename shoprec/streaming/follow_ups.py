@@ -28,8 +28,10 @@ def timed_events(lines: DataFrame, condition: Column, *columns, lateness_days: i
     Rows up to ``lateness_days`` behind the newest one count; the extra second
     keeps those that lie exactly at the limit.
     """
-    return (parse_access_events(lines).filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull() & condition)
-            .select("user_id", "ts", *columns).withWatermark("ts", f"{lateness_days} days 1 second").dropDuplicates())
+    wanted = F.col("user_id").isNotNull() & F.col("ts").isNotNull() & condition
+    # A filter would be pushed below the parser and split each line again for every field it names.
+    events = parse_access_events(lines).select(F.inline(F.when(wanted, F.array(F.struct("user_id", "ts", *columns)))))
+    return events.withWatermark("ts", f"{lateness_days} days 1 second").dropDuplicates()
 
 
 def follow_ups(first: DataFrame, later: DataFrame, key: str, answers: Column | None, path: str, checkpoint: str,

@@ -58,6 +58,13 @@ def test_each_reminder_is_sent_once_over_stops(spark, tmp_path):
     assert sent.count() == sent.distinct().count() >= 2
 
 
+def test_each_line_is_split_once(spark):
+    lines = read_table(spark, data_dir("odd"), "access_lines")
+    carts = S.timed_events(lines, (F.col("action") == "AddtoCart") & F.col("item_id").isNotNull(), "item_id")
+    plan = carts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 def test_searches_in_two_deliveries_match_one(spark, tmp_path):
     lines, products = read_table(spark, data_dir("odd"), "access_lines"), read_table(spark, data_dir("odd"), "products")
     path, out, state = (str(tmp_path / n) for n in ("lines", "out", "ck"))
