@@ -198,6 +198,33 @@ def test_fuzzy_passages_are_found(spark):
     assert common_length("abcde", "xbdez") == 3
 
 
+def passage_cases(kind, n):
+    """Earlier documents, and a later one with the word ranges in which it repeats them; all words are made up."""
+    around = lambda value, k: f"{text(40, 10 * n + k)} {value} {text(40, 10 * n + k + 1)}"
+    if kind == "twice":
+        shared = text(60, 7000 + n)
+        return [around(shared, 0)], f"{around(shared, 2)} {around(shared, 4)}", [(40, 100), (180, 240)]
+    if kind == "halves":
+        shared = text(70, 7000 + n)
+        parts = [" ".join(shared.split()[:35]), " ".join(shared.split()[35:])]
+        return [around(parts[0], 0), around(parts[1], 2), around(shared, 4)], around(shared, 6), [(40, 110)]
+    words, every = kind
+    shared = text(words, 7000 + n)
+    return [around(shared, 0)], around(changed(shared, every, every // 2), 2), [(40, 40 + words)]
+
+
+@pytest.mark.parametrize("kind", [(60, 20), (60, 15), (100, 12), (60, 8), "twice", "halves"])
+def test_changed_repeated_and_assembled_passages_are_found(spark, kind):
+    cases = [passage_cases(kind, n) for n in range(100)]
+    texts = [t for earlier, _, _ in cases for t in earlier]
+    want = {(len(texts) + i, *span) for i, (_, _, spans) in enumerate(cases) for span in spans}
+    got = [(r.doc_id, r.from_word, r.to_word) for r in passages.repeated_passages(documents(spark, texts + [t for _, t, _ in cases])).collect()]
+    near = lambda a, b: a[0] == b[0] and abs(a[1] - b[1]) <= 10 and abs(a[2] - b[2]) <= 10
+    assert sum(any(near(w, g) for g in got) for w in want) >= 0.97 * len(want)
+    # Long passages may come in overlapping parts, but nothing outside of them is reported.
+    assert all(any(w[0] == g[0] and w[1] - 10 <= g[1] and g[2] <= w[2] + 10 for w in want) for g in got if g[0] >= len(texts))
+
+
 @pytest.mark.parametrize("part_words", [decontaminate.PART_WORDS, 30])
 def test_benchmark_windows_equal_brute_force(spark, part_words):
     items = [(1, text(40, 11)), (2, text(40, 11)), (3, "short item"), (4, None), (5, text(13, 12))]
