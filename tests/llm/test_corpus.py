@@ -183,6 +183,16 @@ def test_short_lines_with_one_changed_word_are_found(spark):
     assert got == {1, 2}
 
 
+def test_marks_hold_every_place_without_a_second_python_step(spark, monkeypatch):
+    places = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919).alias("at"), (F.col("id") % 90).cast("int").alias("line"))
+    want = np.zeros(lines._MARKS, bool)
+    want[lines._cells_of(np.arange(5000) * 7919, np.arange(5000) % 90)] = True
+    # Row-based steps need a Python process of their own beside that of the Arrow step.
+    monkeypatch.setattr(type(places), "rdd", property(lambda df: pytest.fail("rows pass through a second Python process")))
+    assert np.array_equal(np.unpackbits(lines._mark(places)).astype(bool), want)
+    assert not lines._mark(places.limit(0)).any()
+
+
 def test_lines_are_cut_out_by_number(spark):
     rows = spark.createDataFrame([("a\n\nb\nc", [0, 2]), ("a\nb", None), (None, [0]), ("a", [0])], "t string, n array<int>")
     got = [r.x for r in rows.select(lines.without_lines(F.col("t"), F.col("n")).alias("x")).collect()]
