@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -193,6 +194,16 @@ def test_marks_hold_every_place_without_a_second_python_step(spark, monkeypatch)
     assert not lines._mark(places.limit(0)).any()
 
 
+def test_hashing_words_needs_little_memory_beside_the_text():
+    texts = pa.array(["some words of text " * 20_000] * 10)
+    tracemalloc.start()
+    try:
+        hash_words(texts)
+        assert tracemalloc.get_traced_memory()[1] < 8 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_lines_are_cut_out_by_number(spark):
     rows = spark.createDataFrame([("a\n\nb\nc", [0, 2]), ("a\nb", None), (None, [0]), ("a", [0])], "t string, n array<int>")
     got = [r.x for r in rows.select(lines.without_lines(F.col("t"), F.col("n")).alias("x")).collect()]
