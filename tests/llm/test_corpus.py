@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import time
 import tracemalloc
 from collections import Counter
 
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer, models
 from shoprec.llm import chat, decontaminate, katz, language, lines, minmax, mixing, passages, quality, tokens
 from shoprec.llm.align import common_length
 from shoprec.llm.words import hash_words
+from shoprec.session import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 # Made-up words, so that nothing here reads like real text.
@@ -303,6 +305,25 @@ def test_language_model_equals_plain_counts_whatever_tasks_hold(spark, frequent)
     assert katz.score(documents(spark, ["a b", None]), nothing).count() == 2
 
 
+def test_language_model_keeps_pairs_packed_in_groups(spark):
+    texts = [" ".join(random.Random(s).choices(WORDS, k=200)) for s in range(40)]
+    pairs = len({p for t in texts for p in zip(["<", *t.split()], [*t.split(), ">"])})
+    groups = katz.train(documents(spark, texts)).pairs.collect()
+    assert len(groups) <= katz.GROUPS < pairs / 10
+    assert sum(len(r[name]) for r in groups for name in ("word", "before", "n")) <= 15 * pairs + 3 * len(groups)
+
+
+def test_tables_can_free_their_shuffle_files(spark):
+    files = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+    before = files()
+    counts = materialize(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts", free_shuffles=True)
+    for _ in range(50):
+        if files() <= before:
+            break
+        time.sleep(0.2)
+    assert files() <= before and counts.count() == 7
+
+
 def test_mix_meets_quotas_and_repeats_only_when_needed(spark):
     rows = [(i, [["a"], ["b"], ["a", "b"], None][i % 4], 10 + i % 7) for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, sources array<string>, size long")
